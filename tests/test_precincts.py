@@ -1,0 +1,11 @@
+import pytest
+
+from knockwise import jobs
+from knockwise.plans.sql import statement
+from tests.helpers import assert_same_rows
+
+
+@pytest.mark.parametrize("name", ["precinct_activity"])
+def test_matches_sql(spark, data_dir, name):
+    df = getattr(jobs, name)(spark, data_dir)
+    assert_same_rows(df, data_dir, statement(name))
