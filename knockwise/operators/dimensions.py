@@ -4,8 +4,12 @@ Dictionaries and crosswalks are hand-kept tables whose size does not grow
 with the outreach data, so they are broadcast to every task and the fact
 side is never shuffled for them.  The broadcast is taken only after a
 bounded check proves the side small (at most ``max_rows`` rows and
-``max_bytes`` of string data); otherwise the plain join is returned and
-Spark's adaptive execution picks a shuffle join.
+``max_bytes`` of data); otherwise the plain join is returned and Spark
+picks a shuffle join, with adaptive execution splitting skewed keys.
+
+The check reads at most ``max_rows + 1`` rows.  Its answer is remembered
+for the rest of the Spark application per logical plan, so a dashboard
+refresh that joins the same dictionary in twenty reports checks it once.
 """
 
 from __future__ import annotations
@@ -25,14 +29,25 @@ WALK = "Walk"
 CANVASSED = "Canvassed"
 
 
+_CHECKED: dict[tuple[str, int, int, int], bool] = {}
+
+
 def fits_broadcast(
     df: DataFrame, max_rows: int = DIMENSION_MAX_ROWS, max_bytes: int = DIMENSION_MAX_BYTES
 ) -> bool:
     """True when ``df`` has at most ``max_rows`` rows and ``max_bytes`` of data.
 
     The check reads at most ``max_rows + 1`` rows, so it stays cheap even if
-    the table turns out to be large.
+    the table turns out to be large.  Answers are remembered per Spark
+    application and logical plan.
     """
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows, max_bytes)
+    if key not in _CHECKED:
+        _CHECKED[key] = _measure(df, max_rows, max_bytes)
+    return _CHECKED[key]
+
+
+def _measure(df: DataFrame, max_rows: int, max_bytes: int) -> bool:
     widths = [
         F.coalesce(F.octet_length(F.col(f.name)), F.lit(0))
         if isinstance(f.dataType, (T.StringType, T.BinaryType))

@@ -209,8 +209,10 @@ def conversation_notes(
 ) -> DataFrame:
     """Distinct successful walk conversations with voter names and every note.
 
-    Visits are reduced to distinct (day, crm_id, canvasser) and notes to
-    distinct (crm_id, text) before the one-to-many note join.
+    Visits are reduced to distinct (day, crm_id, canvasser, name, city) and
+    notes to distinct (crm_id, text) before the one-to-many note join.  Two
+    distinct inputs joined on crm_id give distinct output rows, so the wide
+    joined rows, which carry whole note texts, are never shuffled again.
     """
     walks = weighted_walks(contacts, crm_codes, after=after).where(F.col("success_w") > 0)
     visits = walks.select(F.col("day").alias("contact_date"), "crm_id", "canvassed_by").distinct()
@@ -219,10 +221,8 @@ def conversation_notes(
         base_columns=("first_name", "last_name", "city"),
     ).drop("pctnum").distinct()
     texts = notes.where(F.col("crm_id").isNotNull()).select("crm_id", "note_text").distinct()
-    return (
-        named.join(texts, "crm_id", "left")
-        .select("contact_date", "crm_id", "first_name", "last_name", "city", "note_text", "canvassed_by")
-        .distinct()
+    return named.join(texts, "crm_id", "left").select(
+        "contact_date", "crm_id", "first_name", "last_name", "city", "note_text", "canvassed_by"
     )
 
 
