@@ -323,3 +323,11 @@ def column_profile(spark: SparkSession, folder: str) -> DataFrame:
 def check_survey_without_conversation(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return checks.check_survey_without_conversation(t.survey_responses, t.canvass_results)
+
+
+# Loading ----------------------------------------------------------------------
+
+def preview_rows(spark: SparkSession, folder: str) -> DataFrame:
+    from knockwise.sources.exports import preview_rows as first_rows
+
+    return first_rows(Tables(spark, folder).canvass_results, ["contact_date", "person_id", "result"], 5)

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from knockwise.sources.exports import read_exports_as_text, typed_canvass_rows
+from knockwise.sources.tables import SCHEMAS
 
 
 def quote_name(name: str) -> str:
@@ -14,3 +18,30 @@ def publish(df: DataFrame, name: str) -> DataFrame:
     """Publish a report as a replaceable temporary view and return it unchanged."""
     df.createOrReplaceTempView(name)
     return df
+
+
+def load_staging(
+    spark: SparkSession,
+    csv_folder: str,
+    table: str,
+    *,
+    path: str | None = None,
+    multiline: bool = True,
+) -> DataFrame:
+    """Load a merged canvass CSV folder into a typed staging table, replacing it.
+
+    Headers are normalised to person_id, contact_date and result, and the
+    header is checked for the three required columns before anything is
+    written (a missing one raises ``MissingColumnsError``).  The table is
+    overwritten, never appended, so loading the same folder twice leaves the
+    same rows.  ``path`` makes the table external at that location.
+    """
+    text = read_exports_as_text(spark, [csv_folder], multiline=multiline)
+    typed = typed_canvass_rows(text)
+    schema = SCHEMAS["canvass_results"]
+    typed = typed.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    writer = typed.write.mode("overwrite").format("parquet")
+    if path:
+        writer = writer.option("path", path)
+    writer.saveAsTable(table)
+    return spark.table(table)
