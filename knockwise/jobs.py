@@ -331,3 +331,30 @@ def preview_rows(spark: SparkSession, folder: str) -> DataFrame:
     from knockwise.sources.exports import preview_rows as first_rows
 
     return first_rows(Tables(spark, folder).canvass_results, ["contact_date", "person_id", "result"], 5)
+
+
+def household_components(spark: SparkSession, folder: str) -> DataFrame:
+    from knockwise.plans.households import household_components as components
+
+    t = Tables(spark, folder)
+    return components(t.persons, t.phones)
+
+
+# Models -------------------------------------------------------------------------
+
+def contact_success_model(spark: SparkSession, folder: str) -> DataFrame:
+    from knockwise.plans import models
+    from knockwise.session import shared_dir
+
+    t = Tables(spark, folder)
+    return models.contact_success_model(t.contacts, t.crm_codes, model_path=shared_dir(spark, "contact-model"))
+
+
+def support_score_model(spark: SparkSession, folder: str) -> DataFrame:
+    from knockwise.plans import models
+    from knockwise.session import shared_dir
+
+    t = Tables(spark, folder)
+    return models.support_score_model(
+        t.survey_responses, t.person_attributes, t.registrations, model_path=shared_dir(spark, "support-model")
+    )
