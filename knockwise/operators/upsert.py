@@ -11,6 +11,8 @@ Merging the same batch again changes nothing.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -21,8 +23,9 @@ from knockwise.session import checkpoint_root
 BUCKET = "bucket"
 
 
-def bucket_of(key: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+def bucket_of(key: str | Sequence[str], buckets: int):
+    keys = [key] if isinstance(key, str) else list(key)
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
 def read_current(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
@@ -35,7 +38,7 @@ def upsert_versions(
     batch: DataFrame,
     path: str,
     *,
-    key: str = "contact_id",
+    key: str | Sequence[str] = "contact_id",
     order: str = "modified_at",
     buckets: int = 64,
 ) -> None:

@@ -9,22 +9,30 @@ sort and ship every version.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_versions(df: DataFrame, key: str = "contact_id", order: str = "modified_at") -> DataFrame:
+def latest_versions(
+    df: DataFrame, key: str | Sequence[str] = "contact_id", order: str = "modified_at"
+) -> DataFrame:
     """One row per ``key``: the row with the greatest ``order`` value.
 
-    Rows equal in key and order are assumed identical copies.  All columns
-    are copied from the winning row, NULLs included.
+    ``key`` is a column name or a list of them.  Rows equal in key and order
+    are assumed identical copies.  All columns are copied from the winning
+    row, NULLs included.
     """
-    others = [c for c in df.columns if c != key]
-    latest = df.groupBy(key).agg(F.max_by(F.struct(*others), F.col(order)).alias("__v"))
-    return latest.select(key, *[F.col(f"__v.{c}").alias(c) for c in others]).select(*df.columns)
+    keys = [key] if isinstance(key, str) else list(key)
+    others = [c for c in df.columns if c not in keys]
+    latest = df.groupBy(*keys).agg(F.max_by(F.struct(*others), F.col(order)).alias("__v"))
+    return latest.select(*keys, *[F.col(f"__v.{c}").alias(c) for c in others]).select(*df.columns)
 
 
-def upsert_latest(current: DataFrame, batch: DataFrame, key: str = "contact_id", order: str = "modified_at") -> DataFrame:
+def upsert_latest(
+    current: DataFrame, batch: DataFrame, key: str | Sequence[str] = "contact_id", order: str = "modified_at"
+) -> DataFrame:
     """Merge a batch of versions into a current table, newest version winning.
 
     A batch row replaces the stored row only when its ``order`` value is

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from knockwise.operators.upsert import upsert_versions
 from knockwise.plans.crm import DEFAULT_AFTER, MAP_PREFIXES, place_by_crm, weighted_walks
@@ -120,3 +121,89 @@ def start_walk_counts(
     writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(replace)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
+
+
+HOURLY_LATENESS = dt.timedelta(days=7)
+
+
+def hourly_members(contacts: DataFrame, lateness: dt.timedelta = HOURLY_LATENESS) -> DataFrame:
+    """(canvassed_by, hour_start, contact_id, close_at, modified_at) of rows that count.
+
+    A row belongs to the hour containing contacted_at and counts only if it
+    was synced no later than ``lateness`` after that hour ended, whatever
+    position it arrives in.
+    """
+    hour_start = F.date_trunc("hour", F.col("contacted_at")).cast("timestamp_ntz")
+    close_at = hour_start + F.expr("INTERVAL 1 HOUR") + F.lit(lateness)
+    rows = contacts.where(F.col("canvassed_by").isNotNull() & F.col("contacted_at").isNotNull()).select(
+        "canvassed_by", hour_start.alias("hour_start"), "contact_id", close_at.alias("close_at"), "modified_at"
+    )
+    return rows.where(F.col("modified_at") <= F.col("close_at"))
+
+
+def _hourly_counts(members: DataFrame) -> DataFrame:
+    return members.groupBy("canvassed_by", "hour_start").agg(F.count(F.lit(1)).alias("contacts"))
+
+
+def start_canvasser_hourly(
+    spark: SparkSession,
+    contacts: DataFrame,
+    root: str,
+    checkpoint: str,
+    *,
+    lateness: dt.timedelta = HOURLY_LATENESS,
+    buckets: int = 64,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Hourly distinct-contact counts per canvasser, emitting each hour once it closes.
+
+    Each micro-batch upserts its counting rows into a members table
+    (distinct canvasser, hour and contact id) and advances the feed clock,
+    the largest sync time seen.  Hours whose close time the clock has
+    passed are counted from the members table and upserted into the output
+    table under ``root``; a late row for an already emitted hour re-emits
+    that hour with its larger count.  Counts only grow, so replays are safe.
+    """
+    members_path, clock_path, out_path = (f"{root}/members", f"{root}/clock", f"{root}/hourly")
+    keys = ["canvassed_by", "hour_start", "contact_id"]
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        previous = _clock(session, clock_path)
+        batch.agg(F.max("modified_at").alias("clock")).where("clock IS NOT NULL").write.mode("append").parquet(
+            clock_path
+        )
+        clock = _clock(session, clock_path)
+        rows = hourly_members(batch, lateness).select(*keys, "close_at")
+        upsert_versions(session, rows, members_path, key=keys, order="close_at", buckets=buckets)
+        if clock is None:
+            return
+        members = session.read.parquet(members_path).select(*keys, "close_at")
+        closed = members.where(F.col("close_at") <= F.lit(clock))
+        newly = closed if previous is None else closed.where(F.col("close_at") > F.lit(previous))
+        window = ["canvassed_by", "hour_start"]
+        due = newly.select(*window).unionByName(
+            closed.join(rows.select(*window).distinct(), window, "left_semi").select(*window)
+        ).distinct()
+        counts = _hourly_counts(members.join(due, window, "left_semi"))
+        upsert_versions(session, counts, out_path, key=window, order="contacts", buckets=buckets)
+
+    writer = contacts.writeStream.option("checkpointLocation", checkpoint).foreachBatch(step)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
+def _clock(spark: SparkSession, clock_path: str):
+    """Largest sync time recorded so far, or None before the first batch."""
+    try:
+        return spark.read.parquet(clock_path).agg(F.max("clock")).first()[0]
+    except AnalysisException:
+        return None
+
+
+def close_all_hours(spark: SparkSession, root: str, buckets: int = 64) -> DataFrame:
+    """Emit every hour still open (end of the feed) and return the output table."""
+    members = spark.read.parquet(f"{root}/members").select("canvassed_by", "hour_start", "contact_id")
+    upsert_versions(spark, _hourly_counts(members), f"{root}/hourly", key=["canvassed_by", "hour_start"],
+                    order="contacts", buckets=buckets)
+    return spark.read.parquet(f"{root}/hourly").select("canvassed_by", "hour_start", "contacts")
