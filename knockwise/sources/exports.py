@@ -34,9 +34,20 @@ HEADER_ALIASES: dict[str, str] = {
 }
 REQUIRED_COLUMNS = ("person_id", "contact_date", "result")
 
+# Spark reads both an empty field and a quoted empty string ("") as NULL.
+# Quoted empty strings are read as this marker instead and turned back into
+# "" after the read, so NULL and "" survive a write and read unchanged.
+EMPTY_MARK = "\u0001"
+
 # Reader and writer options that keep quoted commas, doubled quotes, line
 # breaks and leading or trailing spaces intact.
-CSV_READ_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true", "mode": "FAILFAST"}
+CSV_READ_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "multiLine": "true",
+    "mode": "FAILFAST",
+    "emptyValue": EMPTY_MARK,
+}
 CSV_WRITE_OPTIONS = {
     "header": "true",
     "escape": '"',
@@ -48,6 +59,18 @@ CSV_WRITE_OPTIONS = {
 DATE_FORMATS = ("yyyy-MM-dd", "M/d/yyyy", "M/d/yy")
 
 
+def restore_empty_strings(df: DataFrame) -> DataFrame:
+    """Turn the empty-string marker of string columns back into ''."""
+    return df.select(
+        *[
+            F.when(F.col(f.name) == EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, T.StringType)
+            else F.col(f.name)
+            for f in df.schema.fields
+        ]
+    )
+
+
 class MissingColumnsError(ValueError):
     """An export lacks one of the columns the reports need."""
 
@@ -97,7 +120,7 @@ def read_exports_as_text(
         if len(set(names)) != len(names):
             raise ValueError(f"exports {files} have clashing headers {list(header)}")
         schema = T.StructType([T.StructField(n, T.StringType(), True) for n in names])
-        frames.append(spark.read.options(**options).schema(schema).csv(files))
+        frames.append(restore_empty_strings(spark.read.options(**options).schema(schema).csv(files)))
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
@@ -154,7 +177,7 @@ def write_csv(df: DataFrame, path: str, *, mode: str = "errorifexists", partitio
 
 def read_csv_folder(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV folder written by :func:`write_csv` with a declared schema."""
-    return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
+    return restore_empty_strings(spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path))
 
 
 def preview_rows(df: DataFrame, order: Sequence[str | Column], n: int = 5) -> DataFrame:

@@ -13,7 +13,12 @@ from pyspark.sql.utils import AnalysisException
 
 from knockwise.operators.upsert import upsert_versions
 from knockwise.plans.crm import DEFAULT_AFTER, MAP_PREFIXES, place_by_crm, weighted_walks
-from knockwise.sources.exports import CSV_READ_OPTIONS, normalize_header, typed_canvass_rows
+from knockwise.sources.exports import (
+    CSV_READ_OPTIONS,
+    normalize_header,
+    restore_empty_strings,
+    typed_canvass_rows,
+)
 from knockwise.sources.tables import SCHEMAS
 
 EXPORT_HEADER = ("DWID", "Date Canvassed", "Result")
@@ -26,7 +31,7 @@ def export_stream(spark: SparkSession, landing: str, header: Sequence[str] = EXP
     header, given as ``header``.
     """
     schema = T.StructType([T.StructField(h, T.StringType(), True) for h in header])
-    raw = spark.readStream.options(**CSV_READ_OPTIONS).schema(schema).csv(landing)
+    raw = restore_empty_strings(spark.readStream.options(**CSV_READ_OPTIONS).schema(schema).csv(landing))
     renamed = raw.toDF(*[normalize_header(h) for h in header])
     typed = typed_canvass_rows(renamed)
     return typed.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SCHEMAS["canvass_results"].fields])
