@@ -61,9 +61,22 @@ def _measure(df: DataFrame, max_rows: int, max_bytes: int) -> bool:
     return probe["n"] <= max_rows and probe["b"] <= max_bytes
 
 
-def small(df: DataFrame, max_rows: int = DIMENSION_MAX_ROWS, max_bytes: int = DIMENSION_MAX_BYTES) -> DataFrame:
-    """``broadcast(df)`` when the size check passes, else ``df`` unchanged."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows, max_bytes) else df
+def small(
+    df: DataFrame,
+    max_rows: int = DIMENSION_MAX_ROWS,
+    max_bytes: int = DIMENSION_MAX_BYTES,
+    *,
+    source: DataFrame | None = None,
+) -> DataFrame:
+    """``broadcast(df)`` when the size check passes, else ``df`` unchanged.
+
+    ``source`` is the table ``df`` was derived from by filters, projections
+    and aggregation, none of which adds rows or widens values much; checking
+    the source bounds ``df`` too, and one check of a table then serves every
+    report that joins a piece of it.
+    """
+    checked = df if source is None else source
+    return F.broadcast(df) if fits_broadcast(checked, max_rows, max_bytes) else df
 
 
 def crosswalk(precinct_xwalk: DataFrame, code_system: str, mapped_only: bool = False) -> DataFrame:
@@ -92,7 +105,12 @@ def code_names(crm_codes: DataFrame, code_type: str) -> DataFrame:
 
 
 def with_weight(
-    fact: DataFrame, weights: DataFrame, fact_key: str, alias: str, how: str = "inner"
+    fact: DataFrame,
+    weights: DataFrame,
+    fact_key: str,
+    alias: str,
+    how: str = "inner",
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Attach a dictionary weight to each fact row through a broadcast join.
 
@@ -100,7 +118,9 @@ def with_weight(
     ``how='left'`` keeps every row with weight 0 where the code does not match.
     """
     w = weights.withColumnRenamed("code_id", f"__{alias}_id").withColumnRenamed("weight", alias)
-    joined = fact.join(small(w), fact[fact_key] == w[f"__{alias}_id"], how).drop(f"__{alias}_id")
+    joined = fact.join(small(w, source=source), fact[fact_key] == w[f"__{alias}_id"], how).drop(
+        f"__{alias}_id"
+    )
     if how == "left":
         joined = joined.withColumn(alias, F.coalesce(F.col(alias), F.lit(0).cast("long")))
     return joined

@@ -86,7 +86,7 @@ def check_crosswalk_coverage(
 
     def unmapped(records: DataFrame, facts: DataFrame, key: str, system: str) -> DataFrame:
         mapped = crosswalk(precinct_xwalk, system, mapped_only=True).select("precinct_code").distinct()
-        lost = records.join(small(mapped), "precinct_code", "left_anti").select(key, "precinct_code")
+        lost = records.join(small(mapped, source=precinct_xwalk), "precinct_code", "left_anti").select(key, "precinct_code")
         per_key = facts.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
         per_record = lost.join(per_key, key, "left")
         return per_record.groupBy("precinct_code").agg(
@@ -121,8 +121,8 @@ def check_result_values(canvass_results: DataFrame, crm_codes: DataFrame) -> Dat
         "__loose", F.lit(True)
     )
     counts = canvass_results.groupBy("result").agg(F.count(F.lit(1)).alias("row_count"))
-    out = counts.join(small(exact), "result", "left").join(
-        small(loose), F.lower(F.trim(counts["result"])) == F.col("__loose_key"), "left"
+    out = counts.join(small(exact, source=crm_codes), "result", "left").join(
+        small(loose, source=crm_codes), F.lower(F.trim(counts["result"])) == F.col("__loose_key"), "left"
     )
     known = F.coalesce(F.col("__exact"), F.lit(False))
     return out.select(
@@ -139,7 +139,7 @@ def check_code_coverage(contacts: DataFrame, crm_codes: DataFrame) -> DataFrame:
     def missing(code_type: str, column: str) -> DataFrame:
         ids = crm_codes.where(F.col("code_type") == code_type).select(F.col("code_id").alias(column)).distinct()
         counts = contacts.groupBy(column).agg(F.count(F.lit(1)).alias("row_count"))
-        return counts.join(small(ids), column, "left_anti").select(
+        return counts.join(small(ids, source=crm_codes), column, "left_anti").select(
             F.lit(code_type).alias("code_type"), F.col(column).alias("code_id"), "row_count"
         )
 
@@ -196,40 +196,50 @@ def check_multistate_registrations(registrations: DataFrame, *, state: str = "AZ
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, NULLs and distinct non-NULL values for every column of every table.
 
-    Distinct values are exact.  Each table is unpivoted to (column, value)
-    pairs with values as strings tagged by column, then counted with one
-    grouped aggregate, so a table is scanned once however many columns it has.
+    Distinct values are exact.  Every table is unpivoted to (table, column,
+    value) cells with values as text, and all tables' cells go through one
+    pair of grouped aggregates: first per distinct value, with map-side
+    partial counts, then per column.  Each table is scanned once.
     """
-    parts = []
-    for name, df in tables.items():
-        cells = df.select(
-            F.explode(
-                F.array(
-                    *[
-                        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
-                        for c in df.columns
-                    ]
-                )
-            ).alias("cell")
-        ).select("cell.*")
-        per_value = cells.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("__n"))
-        per_column = per_value.groupBy("column_name").agg(
-            F.sum("__n").alias("total_rows"),
-            F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("__n"))), F.lit(0)).cast("long").alias("null_rows"),
-            F.count("value").alias("distinct_values"),
-        )
-        columns = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
-        parts.append(
-            columns.join(per_column, "column_name", "left")
-            .select(
-                F.lit(name).alias("table_name"),
-                "column_name",
-                F.coalesce("total_rows", F.lit(0).cast("long")).alias("total_rows"),
-                F.coalesce("null_rows", F.lit(0).cast("long")).alias("null_rows"),
-                F.coalesce("distinct_values", F.lit(0).cast("long")).alias("distinct_values"),
-            )
-        )
-    return reduce(DataFrame.unionByName, parts)
+    spark = next(iter(tables.values())).sparkSession
+    cells = reduce(
+        DataFrame.unionByName,
+        [
+            df.select(
+                F.explode(
+                    F.array(
+                        *[
+                            F.struct(
+                                F.lit(name).alias("table_name"),
+                                F.lit(c).alias("column_name"),
+                                F.col(c).cast("string").alias("value"),
+                            )
+                            for c in df.columns
+                        ]
+                    )
+                ).alias("cell")
+            ).select("cell.*")
+            for name, df in tables.items()
+        ],
+    )
+    per_value = cells.groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("__n"))
+    per_column = per_value.groupBy("table_name", "column_name").agg(
+        F.sum("__n").alias("total_rows"),
+        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("__n"))), F.lit(0)).cast("long").alias("null_rows"),
+        F.count("value").alias("distinct_values"),
+    )
+    # Every column is listed, so columns of empty tables still appear.
+    columns = spark.createDataFrame(
+        [(name, c) for name, df in tables.items() for c in df.columns], "table_name string, column_name string"
+    )
+    zero = F.lit(0).cast("long")
+    return columns.join(per_column, ["table_name", "column_name"], "left").select(
+        "table_name",
+        "column_name",
+        F.coalesce("total_rows", zero).alias("total_rows"),
+        F.coalesce("null_rows", zero).alias("null_rows"),
+        F.coalesce("distinct_values", zero).alias("distinct_values"),
+    )
 
 
 def check_survey_without_conversation(survey_responses: DataFrame, canvass_results: DataFrame) -> DataFrame:

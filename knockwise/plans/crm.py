@@ -61,9 +61,12 @@ def weighted_walks(
         c = c.where(F.col("day") > F.lit(_date(after)))
     if require_canvasser:
         c = c.where(F.col("canvassed_by").isNotNull())
-    c = with_weight(c, code_weight(crm_codes, CONTACT_TYPE, WALK, distinct_codes), "contact_type_id", "walk_w")
+    c = with_weight(
+        c, code_weight(crm_codes, CONTACT_TYPE, WALK, distinct_codes), "contact_type_id", "walk_w", source=crm_codes
+    )
     return with_weight(
-        c, code_weight(crm_codes, RESULT, CANVASSED, distinct_codes), "result_id", "success_w", how="left"
+        c, code_weight(crm_codes, RESULT, CANVASSED, distinct_codes), "result_id", "success_w", how="left",
+        source=crm_codes,
     )
 
 
@@ -80,7 +83,7 @@ def place_by_crm(
     xw = crosswalk(precinct_xwalk, CRM_CODES, mapped_only=True)
     if prefixes:
         xw = xw.where(starts_with_any("pctnum", prefixes))
-    return rows.join(vb, "crm_id").join(small(xw), "precinct_code").drop("precinct_code")
+    return rows.join(vb, "crm_id").join(small(xw, source=precinct_xwalk), "precinct_code").drop("precinct_code")
 
 
 def walk_scope_daily(
@@ -132,7 +135,7 @@ def walk_totals(
     """
     scoped = walk_scope_daily(contacts, voter_base, precinct_xwalk, crm_codes, after=after, prefixes=prefixes)
     totals = _precinct_totals(scoped, ["pctnum"]).where(F.col("contacts") >= 1)
-    geo = small(precinct_geo.select("pctnum", "county", "geometry"))
+    geo = small(precinct_geo.select("pctnum", "county", "geometry"), source=precinct_geo)
     return totals.join(geo, "pctnum").select("geometry", "pctnum", "county", "attempts", "doors", "contacts")
 
 
@@ -149,7 +152,7 @@ def walk_totals_all(
     """Walk totals for every reached precinct, with or without success or geometry."""
     scoped = walk_scope_daily(contacts, voter_base, precinct_xwalk, crm_codes, after=after, prefixes=prefixes)
     totals = _precinct_totals(scoped, ["pctnum"])
-    geo = small(precinct_geo.select("pctnum", "county", "geometry"))
+    geo = small(precinct_geo.select("pctnum", "county", "geometry"), source=precinct_geo)
     return totals.join(geo, "pctnum", "left").select(
         "pctnum", "county", "geometry", "attempts", "doors", "contacts"
     )
@@ -242,7 +245,7 @@ def county_rollup(
     per_precinct = scoped.groupBy("pctnum").agg(
         F.sum("attempts").alias("attempts"), F.sum("contacts").alias("contacts")
     )
-    counties = small(precinct_geo.select("pctnum", "county").distinct())
+    counties = small(precinct_geo.select("pctnum", "county").distinct(), source=precinct_geo)
     placed = per_precinct.join(counties, "pctnum", "left")
     rolled = placed.rollup("county", "pctnum").agg(
         F.sum("attempts").alias("attempts"),
@@ -344,10 +347,10 @@ def success_rate_by_hour(contacts: DataFrame, crm_codes: DataFrame) -> DataFrame
 def contact_type_mix(contacts: DataFrame, crm_codes: DataFrame) -> DataFrame:
     """Weekly contact volume and successes per contact channel."""
     current = latest_versions(contacts).where(F.col("contacted_at").isNotNull())
-    types = small(code_names(crm_codes, CONTACT_TYPE)).withColumnRenamed("code_name", "contact_type")
+    types = small(code_names(crm_codes, CONTACT_TYPE), source=crm_codes).withColumnRenamed("code_name", "contact_type")
     success = code_weight(crm_codes, RESULT, CANVASSED, distinct=True)
     rows = current.join(types, current["contact_type_id"] == types["code_id"], "left").drop("code_id")
-    rows = with_weight(rows, success, "result_id", "success_w", how="left")
+    rows = with_weight(rows, success, "result_id", "success_w", how="left", source=crm_codes)
     return rows.groupBy(week_start("contacted_at").alias("week_start"), "contact_type").agg(
         F.count(F.lit(1)).alias("attempts"), F.count_if(F.col("success_w") > 0).alias("successes")
     )

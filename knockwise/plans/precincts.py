@@ -55,7 +55,7 @@ def person_precincts(
     kept: they multiply the visits joined to them.
     """
     homes = registrations.where(F.col("state") == state).select("person_id", "precinct_code")
-    xw = small(crosswalk(precinct_xwalk, VOTERFILE_CODES, mapped_only=mapped_only))
+    xw = small(crosswalk(precinct_xwalk, VOTERFILE_CODES, mapped_only=mapped_only), source=precinct_xwalk)
     how = "inner" if mapped_only else "left"
     return homes.join(xw, "precinct_code", how).select("person_id", "pctnum")
 
@@ -171,7 +171,7 @@ def precinct_activity_daily(
         F.when(known, F.col("doors_canvassed")).alias("doors_canvassed"),
         phase_tag("contact_date", cutoff).alias("campaign_phase"),
     )
-    geo = small(precinct_geo.select("pctnum", "county", "geometry"))
+    geo = small(precinct_geo.select("pctnum", "county", "geometry"), source=precinct_geo)
     return layer.join(geo, "pctnum", "left").select(
         "pctnum", "contact_date", "canvassed", "attempted", "doors_attempted",
         "doors_canvassed", "campaign_phase", "county", "geometry",
@@ -206,7 +206,7 @@ def _district_layer(
             phase_tag("contact_date", cutoff).alias("campaign_phase"),
         )
     )
-    geo = small(precinct_geo.where(geo_filter).select("pctnum", "district", "county", "geometry"))
+    geo = small(precinct_geo.where(geo_filter).select("pctnum", "district", "county", "geometry"), source=precinct_geo)
     return counts.join(geo, "pctnum")
 
 

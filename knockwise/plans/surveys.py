@@ -148,7 +148,7 @@ def issue_ranking_by_county(
         .groupBy("person_id", "response")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    counties = small(precinct_geo.select("pctnum", "county").distinct())
+    counties = small(precinct_geo.select("pctnum", "county").distinct(), source=precinct_geo)
     placed = per_person.join(
         person_precincts(registrations, precinct_xwalk, state, mapped_only=True), "person_id"
     ).join(counties, "pctnum")
