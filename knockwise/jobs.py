@@ -358,3 +358,8 @@ def support_score_model(spark: SparkSession, folder: str) -> DataFrame:
     return models.support_score_model(
         t.survey_responses, t.person_attributes, t.registrations, model_path=shared_dir(spark, "support-model")
     )
+
+
+def approx_propensity_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return demographics.propensity_quantiles(t.canvass_results, t.registrations, t.precinct_xwalk, t.person_attributes)

@@ -8,7 +8,7 @@ before the person join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from knockwise.functions.labels import (
@@ -184,3 +184,63 @@ def support_by_age(
         count_name="responses",
     )
     return out.select("age_bucket", "response", "responses")
+
+
+def weighted_quantiles(values: DataFrame, group: str, value: str, weight: str, quantiles: dict[str, float]) -> DataFrame:
+    """Exact lower quantiles of a weighted multiset per group.
+
+    For quantile q of a group with total weight N, returns the smallest value
+    whose cumulative weight reaches q * N.  ``values`` holds one row per
+    (group, value) with its weight, so each window partition holds one row
+    per distinct value of the group.
+    """
+    ordered = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy(group)
+    running = values.select(
+        group, value,
+        F.sum(weight).over(ordered).alias("__cum"),
+        F.sum(weight).over(whole).alias("__total"),
+    )
+    return running.groupBy(group).agg(
+        F.first("__total").alias("row_count"),
+        *[
+            F.min(F.when(F.col("__cum") >= F.lit(q) * F.col("__total"), F.col(value))).alias(name)
+            for name, q in quantiles.items()
+        ],
+    )
+
+
+def propensity_quantiles(
+    canvass_results: DataFrame,
+    registrations: DataFrame,
+    precinct_xwalk: DataFrame,
+    person_attributes: DataFrame,
+    *,
+    state: str = "AZ",
+) -> DataFrame:
+    """Median and 90th percentile turnout score of canvass rows per precinct.
+
+    Each canvass row counts once per in-state mapped precinct of the person
+    and per scored attribute row.  Visits, precincts and scores are reduced
+    per person first; the quantiles are exact, from cumulative weights over
+    each precinct's distinct scores.
+    """
+    from knockwise.plans.precincts import person_precincts
+
+    visits = canvass_results.where(F.col("person_id").isNotNull()).groupBy("person_id").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    scores = (
+        person_attributes.where(F.col("propensity").isNotNull())
+        .groupBy("person_id", "propensity")
+        .agg(F.count(F.lit(1)).alias("w"))
+    )
+    places = person_precincts(registrations, precinct_xwalk, state, mapped_only=True)
+    weighted = (
+        visits.join(scores, "person_id")
+        .join(places, "person_id")
+        .groupBy("pctnum", "propensity")
+        .agg(F.sum(F.col("n") * F.col("w")).alias("weight"))
+    )
+    out = weighted_quantiles(weighted, "pctnum", "propensity", "weight", {"p50": 0.5, "p90": 0.9})
+    return out.select("pctnum", F.col("row_count").cast("long").alias("row_count"), "p50", "p90")
