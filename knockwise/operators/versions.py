@@ -26,8 +26,13 @@ def latest_versions(
     """
     keys = [key] if isinstance(key, str) else list(key)
     others = [c for c in df.columns if c not in keys]
-    latest = df.groupBy(*keys).agg(F.max_by(F.struct(*others), F.col(order)).alias("__v"))
-    return latest.select(*keys, *[F.col(f"__v.{c}").alias(c) for c in others]).select(*df.columns)
+    # One max_by per column: rows tied on the order value are identical, so
+    # every column comes from the same version.  Fixed-width columns keep
+    # the aggregation buffer fixed-width, so Spark runs a hash aggregate.
+    latest = df.groupBy(*keys).agg(
+        *[(F.max(order) if c == order else F.max_by(c, order)).alias(c) for c in others]
+    )
+    return latest.select(*df.columns)
 
 
 def upsert_latest(
