@@ -363,3 +363,10 @@ def support_score_model(spark: SparkSession, folder: str) -> DataFrame:
 def approx_propensity_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return demographics.propensity_quantiles(t.canvass_results, t.registrations, t.precinct_xwalk, t.person_attributes)
+
+
+def county_activity_daily(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return precincts.county_activity_daily(
+        t.canvass_results, t.registrations, t.precinct_xwalk, t.persons, t.precinct_geo
+    )

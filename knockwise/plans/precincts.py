@@ -291,3 +291,32 @@ def cumulative_precinct_attempts(
         F.sum("attempted").over(w).alias("cum_attempted"),
         F.sum("canvassed").over(w).alias("cum_canvassed"),
     )
+
+
+def county_activity_daily(
+    canvass_results: DataFrame,
+    registrations: DataFrame,
+    precinct_xwalk: DataFrame,
+    persons: DataFrame,
+    precinct_geo: DataFrame,
+    *,
+    state: str = DEFAULT_STATE,
+) -> DataFrame:
+    """Attempts, conversations and distinct doors per county and day.
+
+    Canvass rows are placed like the precinct map layer (every in-state
+    registration, mapped precincts only), then each precinct's county is
+    looked up among the distinct (pctnum, county) pairs of the geometry
+    table.  Rows without a county or a day are left out.  Doors are distinct
+    registration addresses per county and day, so an address reached from
+    two precincts of one county counts once.
+    """
+    counties = small(precinct_geo.select("pctnum", "county").distinct(), source=precinct_geo)
+    base = (
+        precinct_day_base(canvass_results, registrations, precinct_xwalk, state, mapped_only=True)
+        .where(F.col("contact_date").isNotNull())
+        .join(counties, "pctnum")
+    )
+    return _funnel(base, persons, ["county", "contact_date"]).select(
+        "county", "contact_date", "attempted", "canvassed", "doors_attempted", "doors_canvassed"
+    )
