@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from knockwise.plans import checks, crm, demographics, history, notes, precincts, surveys
+from knockwise.plans import blocks, checks, crm, demographics, history, notes, precincts, surveys
 from knockwise.sources.staging import publish
 from knockwise.sources.tables import ALL_TABLES, Tables
 
@@ -370,3 +370,52 @@ def county_activity_daily(spark: SparkSession, folder: str) -> DataFrame:
     return precincts.county_activity_daily(
         t.canvass_results, t.registrations, t.precinct_xwalk, t.persons, t.precinct_geo
     )
+
+
+# Building blocks, one step of the reports each, under their own names -----------
+
+
+scan_table = blocks.scan_table
+publish_view = blocks.publish_view
+parameterized_report = blocks.parameterized_district_report
+project_alias = blocks.project_alias
+project_star = blocks.project_star
+named_subquery = blocks.named_subquery
+filter_equals = blocks.filter_equals
+filter_not_null = blocks.filter_not_null
+filter_after_date = blocks.filter_after_date
+filter_any_prefix = blocks.filter_any_prefix
+outcome_label = blocks.outcome_label_report
+outcome_label_default = blocks.outcome_label_default_report
+bucket_ranges = blocks.bucket_ranges
+recode_allowlist = blocks.recode_allowlist
+recode_map = blocks.recode_map
+phase_tag = blocks.phase_tag_report
+join_left_enrich = blocks.join_left_enrich
+join_scoped = blocks.join_scoped
+join_crosswalk_left = blocks.join_crosswalk_left
+join_crosswalk_inner = blocks.join_crosswalk_inner
+join_dictionary = blocks.join_dictionary
+join_one_to_many = blocks.join_one_to_many
+join_metrics_left = blocks.join_metrics_left
+join_metrics_inner = blocks.join_metrics_inner
+join_geometry = blocks.join_geometry
+join_inline_rank = blocks.join_inline_rank
+unnest_with_offset = blocks.unnest_with_offset
+count_by = blocks.count_by
+count_by_expression = blocks.count_by_expression
+count_successes = blocks.count_successes
+count_doors = blocks.count_doors
+count_doors_reached = blocks.count_doors_reached
+distinct_rows = blocks.distinct_rows
+sort_keys = blocks.sort_keys
+sort_by_category = blocks.sort_by_category
+union_by_name = blocks.union_by_name
+case_searched = blocks.case_searched
+case_simple = blocks.case_simple
+coalesce_fallback = blocks.coalesce_fallback
+strip_quotes = blocks.strip_quotes_report
+title_case = blocks.title_case_report
+concat_key = blocks.concat_key
+cast_date = blocks.cast_date
+compare_date_literal = blocks.compare_date_literal
