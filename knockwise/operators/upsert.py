@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -41,12 +41,15 @@ def upsert_versions(
     key: str | Sequence[str] = "contact_id",
     order: str = "modified_at",
     buckets: int = 64,
+    keep: Column | None = None,
 ) -> None:
     """Merge ``batch`` into the bucketed Parquet table at ``path`` by ``key``.
 
     A batch row replaces the stored row for its key only when its ``order``
     value is later; new keys are inserted; older or equal versions change
     nothing.  Rows equal in key and order are treated as identical copies.
+    ``keep`` optionally filters the merged rows of the touched buckets
+    before they are written, which lets a caller expire old keys.
     """
     checkpoint_root(spark)
     columns = batch.columns
@@ -62,6 +65,8 @@ def upsert_versions(
         merged = newest
     else:
         merged = latest_versions(stored.select(*columns, BUCKET).unionByName(newest), key, order)
+    if keep is not None:
+        merged = merged.where(keep)
     merged = merged.checkpoint(eager=True)
     (
         merged.repartition(BUCKET)

@@ -1,9 +1,10 @@
 """One-run dashboard refresh and printable walk lists.
 
 ``refresh_dashboard`` merges new exports, reloads the staging table and
-republishes every dashboard report from one run configuration.  All
-reports are built and counted before any view is replaced, so a failing
-step leaves the previously published reports in place.
+republishes every dashboard report from one run configuration.  Each run
+loads its own staging table version; all reports are built and counted
+from it before any view is replaced, so a failing step leaves the
+previously published reports, and the staging version they read, in place.
 """
 
 from __future__ import annotations
@@ -75,10 +76,13 @@ def refresh_dashboard(
     ``merged_folder`` must not exist yet: each run writes its merged export
     to a new folder.
     """
+    run = f"{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%d%H%M%S')}_{uuid.uuid4().hex[:6]}"
     write_csv(merge_exports(spark, export_paths), merged_folder)
-    staging = load_staging(spark, merged_folder, config.staging_table, path=config.staging_path)
+    location = f"{config.staging_path.rstrip('/')}/run_{run}" if config.staging_path else None
+    staging = load_staging(spark, merged_folder, f"{config.staging_table}_{run}", path=location)
     reports = dashboard_reports(staging, Tables(spark, config.tables_folder), config)
     counts = [(name, df.count()) for name, df in reports.items()]
+    publish(staging, config.staging_table)
     for name, df in reports.items():
         publish(df, name)
     return spark.createDataFrame(counts, "report string, row_count bigint")

@@ -158,6 +158,7 @@ def start_canvasser_hourly(
     *,
     lateness: dt.timedelta = HOURLY_LATENESS,
     buckets: int = 64,
+    retention: dt.timedelta | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Hourly distinct-contact counts per canvasser, emitting each hour once it closes.
@@ -168,6 +169,11 @@ def start_canvasser_hourly(
     passed are counted from the members table and upserted into the output
     table under ``root``; a late row for an already emitted hour re-emits
     that hour with its larger count.  Counts only grow, so replays are safe.
+    With ``retention`` set, members of hours closed for longer than that are
+    dropped from the members table whenever their bucket is rewritten, which
+    bounds the state for feeds that arrive in sync order; a qualifying row
+    arriving later than that is then lost.  By default nothing is dropped,
+    so every qualifying row counts whatever its arrival position.
     """
     members_path, clock_path, out_path = (f"{root}/members", f"{root}/clock", f"{root}/hourly")
     keys = ["canvassed_by", "hour_start", "contact_id"]
@@ -180,7 +186,11 @@ def start_canvasser_hourly(
         )
         clock = _clock(session, clock_path)
         rows = hourly_members(batch, lateness).select(*keys, "close_at")
-        upsert_versions(session, rows, members_path, key=keys, order="close_at", buckets=buckets)
+        # Expire only hours that were already closed, and so emitted, before this batch.
+        keep = None
+        if retention is not None and previous is not None:
+            keep = F.col("close_at") >= F.lit(previous - retention)
+        upsert_versions(session, rows, members_path, key=keys, order="close_at", buckets=buckets, keep=keep)
         if clock is None:
             return
         members = session.read.parquet(members_path).select(*keys, "close_at")
@@ -207,7 +217,11 @@ def _clock(spark: SparkSession, clock_path: str):
 
 
 def close_all_hours(spark: SparkSession, root: str, buckets: int = 64) -> DataFrame:
-    """Emit every hour still open (end of the feed) and return the output table."""
+    """Emit every hour still open (end of the feed) and return the output table.
+
+    Hours already expired from the members table keep their emitted count:
+    the upsert only raises counts.
+    """
     members = spark.read.parquet(f"{root}/members").select("canvassed_by", "hour_start", "contact_id")
     upsert_versions(spark, _hourly_counts(members), f"{root}/hourly", key=["canvassed_by", "hour_start"],
                     order="contacts", buckets=buckets)
