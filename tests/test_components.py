@@ -45,6 +45,7 @@ def _brute(persons, phones):
 
 
 def test_small_chain_with_odd_rows(spark):
+    # Invented people, addresses and phone numbers.
     people = [
         (1, None, None, "1 Oak St", None, "Tucson", "AZ", None),
         (2, None, None, " 1  OAK st ", None, "TUCSON", "AZ", None),

@@ -5,6 +5,7 @@ from tests.frames import TS, frame
 
 
 def _tables(spark, extra_canvassed_row=False):
+    # Invented contacts, voters and notes.
     contacts = frame(spark, "contacts", [
         (1, 100, TS("2025-03-01 10:00:00"), 1, 14, 7, TS("2025-03-01 11:00:00")),
         (2, 100, TS("2025-03-01 11:00:00"), 1, 1, 7, TS("2025-03-01 12:00:00")),

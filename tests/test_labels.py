@@ -64,6 +64,7 @@ def test_strip_quotes_and_phase(spark):
 
 
 def test_title_case_breaks_on_punctuation_not_apostrophe(spark):
+    # Invented names and addresses.
     rows = [("ANNE-MARIE",), ("o'neil",), ("P.O. BOX 4/A",), ("mary  jo",), ("JOSÉ",), ("",), (None,), ("3RD st",)]
     assert _one(spark, title_case("s"), rows, "s string") == [
         "Anne-Marie", "O'neil", "P.O. Box 4/A", "Mary  Jo", "José", "", None, "3rd St",

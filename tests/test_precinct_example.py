@@ -5,6 +5,7 @@ from tests.frames import D, frame
 
 
 def _tables(spark):
+    # Invented people, addresses and precincts.
     xwalk = frame(spark, "precinct_xwalk", [("a", "P1", "voterfile"), ("b", "P2", "voterfile"), ("a", "Q9", "crm")])
     geo = frame(spark, "precinct_geo", [("P1", "North", 7, "g1"), ("P2", "South", 7, "g2")])
     regs = frame(spark, "registrations", [

@@ -63,6 +63,7 @@ def test_contacts_upsert_stream_equals_latest(spark, data_dir, tmp_path):
 
 
 def test_hourly_counts_apply_lateness_rule(spark, tmp_path):
+    # Invented contact rows around one lateness boundary.
     rows = [
         (1, 10, TS("2025-03-01 10:15:00"), 1, 1, 7, TS("2025-03-01 10:20:00")),
         (1, 10, TS("2025-03-01 10:15:00"), 1, 14, 7, TS("2025-03-05 10:20:00")),
