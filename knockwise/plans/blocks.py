@@ -28,7 +28,7 @@ from knockwise.functions.labels import (
     strip_quotes,
 )
 from knockwise.functions.text import title_case
-from knockwise.operators.dimensions import CONTACT_TYPE, CRM_CODES, RESULT, VOTERFILE_CODES, crosswalk, small
+from knockwise.operators.dimensions import CONTACT_TYPE, CRM_CODES, RESULT, small
 from knockwise.plans import crm, precincts
 from knockwise.sources.staging import publish
 from knockwise.sources.tables import Tables

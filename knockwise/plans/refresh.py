@@ -15,7 +15,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from knockwise.plans import crm, demographics, history, precincts, surveys
@@ -88,8 +87,9 @@ def refresh_dashboard(
     return spark.createDataFrame(counts, "report string, row_count bigint")
 
 
-WALK_LIST_SCHEMA = T.StructType.fromDDL(
-    "person_id bigint, first_name string, last_name string, address string, city string, zip string, pctnum string"
+WALK_LIST_SCHEMA = T.StructType(
+    [T.StructField("person_id", T.LongType())]
+    + [T.StructField(c, T.StringType()) for c in ("first_name", "last_name", "address", "city", "zip", "pctnum")]
 )
 
 

@@ -1,7 +1,5 @@
 """Label and recode expressions on hand-built rows, including odd values."""
 
-from pyspark.sql import functions as F
-
 from knockwise.functions.labels import (
     age_bucket,
     gender_label,
