@@ -30,7 +30,7 @@ from knockwise.functions.labels import strip_quotes
 from knockwise.plans.crm import current_walks
 
 CONTACT_SPLIT = dt.date(2025, 8, 1)
-SMOOTHING = 20.0
+SMOOTHING = 100.0
 
 
 def _score(model: PipelineModel, rows: DataFrame, key: str) -> DataFrame:
@@ -87,7 +87,7 @@ def contact_success_model(
                 inputCols=["hour_vec", "weekday_vec", "date_only", "canvasser_rate", "canvasser_volume"],
                 outputCol="features",
             ),
-            LogisticRegression(regParam=0.001, maxIter=50),
+            LogisticRegression(regParam=0.05, maxIter=50),
         ]
     )
     model = pipeline.fit(_with_rates(train, rates, prior))
