@@ -27,6 +27,7 @@ def load_staging(
     *,
     path: str | None = None,
     multiline: bool = True,
+    partition_by: tuple[str, ...] = (),
 ) -> DataFrame:
     """Load a merged canvass CSV folder into a typed staging table, replacing it.
 
@@ -34,13 +35,17 @@ def load_staging(
     header is checked for the three required columns before anything is
     written (a missing one raises ``MissingColumnsError``).  The table is
     overwritten, never appended, so loading the same folder twice leaves the
-    same rows.  ``path`` makes the table external at that location.
+    same rows.  ``path`` makes the table external at that location;
+    ``partition_by`` (for example ``("contact_date",)``) lets date filters of
+    the reports prune whole folders.
     """
     text = read_exports_as_text(spark, [csv_folder], multiline=multiline)
     typed = typed_canvass_rows(text)
     schema = SCHEMAS["canvass_results"]
     typed = typed.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
     writer = typed.write.mode("overwrite").format("parquet")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     if path:
         writer = writer.option("path", path)
     writer.saveAsTable(table)
