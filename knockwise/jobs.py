@@ -419,3 +419,8 @@ title_case = blocks.title_case_report
 concat_key = blocks.concat_key
 cast_date = blocks.cast_date
 compare_date_literal = blocks.compare_date_literal
+
+
+def target_coverage_by_phase(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return history.target_coverage_by_phase(t.registrations, t.precinct_xwalk, t.person_attributes, t.canvass_results)

@@ -162,3 +162,46 @@ def walk_list_rows(
         .select("pctnum", "person_id", "first_name", "last_name", "address", "city", "zip")
         .distinct()
     )
+
+
+def target_coverage_by_phase(
+    registrations: DataFrame,
+    precinct_xwalk: DataFrame,
+    person_attributes: DataFrame,
+    canvass_results: DataFrame,
+    *,
+    state: str = DEFAULT_STATE,
+    min_propensity: float = 60,
+    cutoff=None,
+) -> DataFrame:
+    """Likely-voter targets per precinct and when they were first reached.
+
+    Targets are people mapped to the precinct through an in-state
+    registration whose largest turnout score is at least ``min_propensity``.
+    ``reached_pre`` counts targets with a 'Canvassed' row on or before the
+    primary, ``reached_post`` those reached only after it, ``unreached`` the
+    rest (undated conversations do not count as reached).
+    """
+    import datetime as dt
+
+    cut = F.lit(cutoff or dt.date(2025, 7, 15))
+    scores = (
+        person_attributes.where(F.col("propensity").isNotNull())
+        .groupBy("person_id")
+        .agg(F.max("propensity").alias("propensity"))
+        .where(F.col("propensity") >= min_propensity)
+        .select("person_id")
+    )
+    reached = (
+        canvass_results.where(is_success("result") & F.col("contact_date").isNotNull())
+        .groupBy("person_id")
+        .agg(F.min("contact_date").alias("first_reached"))
+    )
+    targets = _members(registrations, precinct_xwalk, state).join(scores, "person_id")
+    placed = targets.join(reached, "person_id", "left")
+    return placed.groupBy("pctnum").agg(
+        F.count(F.lit(1)).alias("targets"),
+        F.count_if(F.col("first_reached") <= cut).alias("reached_pre"),
+        F.count_if(F.col("first_reached") > cut).alias("reached_post"),
+        F.count_if(F.col("first_reached").isNull()).alias("unreached"),
+    )
