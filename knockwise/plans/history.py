@@ -7,11 +7,13 @@ at most one row per calendar day, however many times a hot id repeats.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from knockwise.functions.labels import is_success
-from knockwise.plans.precincts import DEFAULT_STATE, person_precincts
+from knockwise.functions.labels import as_date, is_success
+from knockwise.plans.precincts import DEFAULT_CUTOFF, DEFAULT_STATE, person_precincts
 
 
 def person_days(canvass_results: DataFrame) -> DataFrame:
@@ -172,7 +174,7 @@ def target_coverage_by_phase(
     *,
     state: str = DEFAULT_STATE,
     min_propensity: float = 60,
-    cutoff=None,
+    cutoff: dt.date | str = DEFAULT_CUTOFF,
 ) -> DataFrame:
     """Likely-voter targets per precinct and when they were first reached.
 
@@ -182,9 +184,7 @@ def target_coverage_by_phase(
     primary, ``reached_post`` those reached only after it, ``unreached`` the
     rest (undated conversations do not count as reached).
     """
-    import datetime as dt
-
-    cut = F.lit(cutoff or dt.date(2025, 7, 15))
+    cut = F.lit(as_date(cutoff))
     scores = (
         person_attributes.where(F.col("propensity").isNotNull())
         .groupBy("person_id")

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -37,7 +37,6 @@ class RunConfig:
     crm_after: dt.date = dt.date(2025, 1, 1)
     map_prefixes: tuple[str, ...] = crm.MAP_PREFIXES
     notes_prefixes: tuple[str, ...] = crm.NOTES_PREFIXES
-    extra: dict = field(default_factory=dict)
 
 
 def dashboard_reports(canvass: DataFrame, t: Tables, c: RunConfig) -> dict[str, DataFrame]:
