@@ -80,17 +80,22 @@ def _counts(base: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _person_addresses(persons: DataFrame) -> DataFrame:
-    """(person_id, address, pos): non-NULL registration addresses numbered per person.
+    """(person_id, address, first): distinct non-NULL registration addresses per person.
 
-    The numbering lets one joined row per person carry the visit counts
-    while the other rows only contribute doors.  The window shares the
-    person_id partitioning that the join needs, so it adds no shuffle.
+    ``first`` marks the smallest address of the person, so exactly one joined
+    row per person carries the visit counts while every row contributes a
+    door.  Both steps are grouped aggregates with map-side partial results,
+    so a person id repeated across a large share of the table is reduced
+    before any shuffle instead of being sorted in one task.
     """
-    w = Window.partitionBy("person_id").orderBy("address")
-    return (
+    pairs = (
         persons.where(F.col("address_line1").isNotNull())
         .select("person_id", F.col("address_line1").alias("address"))
-        .withColumn("pos", F.row_number().over(w))
+        .distinct()
+    )
+    firsts = pairs.groupBy("person_id").agg(F.min("address").alias("__first"))
+    return pairs.join(firsts, "person_id").select(
+        "person_id", "address", (F.col("address") == F.col("__first")).alias("first")
     )
 
 
@@ -102,7 +107,7 @@ def _funnel(base: DataFrame, persons: DataFrame, keys: list[str]) -> DataFrame:
     only; doors are the distinct non-NULL addresses of all or successful rows.
     """
     rows = base.join(_person_addresses(persons), "person_id", "left")
-    first = F.col("pos").isNull() | (F.col("pos") == 1)
+    first = F.coalesce(F.col("first"), F.lit(True))
     per_door = rows.groupBy(*keys, "address").agg(
         F.sum(F.when(first, F.col("attempted"))).alias("attempted"),
         F.sum(F.when(first, F.col("canvassed"))).alias("canvassed"),
