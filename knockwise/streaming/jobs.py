@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from knockwise.operators.upsert import upsert_versions
-from knockwise.plans.crm import DEFAULT_AFTER, MAP_PREFIXES, place_by_crm, weighted_walks
+from knockwise.plans.crm import DEFAULT_AFTER, MAP_PREFIXES, walk_scope_daily
 from knockwise.sources.exports import (
     CSV_READ_OPTIONS,
     normalize_header,
@@ -90,8 +90,8 @@ def start_contacts_upsert(
     return writer.start()
 
 
-def walk_counts_stream(
-    contacts: DataFrame,
+def walk_count_deltas(
+    batch: DataFrame,
     voter_base: DataFrame,
     precinct_xwalk: DataFrame,
     crm_codes: DataFrame,
@@ -99,35 +99,60 @@ def walk_counts_stream(
     after: dt.date | str = DEFAULT_AFTER,
     prefixes: Sequence[str] = MAP_PREFIXES,
 ) -> DataFrame:
-    """Running walk attempts and successes per (pctnum, contact_date) of a contact stream.
+    """Walk attempts and successes per (pctnum, contact_date) of one batch of contact rows.
 
-    The static tables are joined to each micro-batch; the aggregate keeps one
-    state row per precinct and day, so late rows still update their day.
+    The batch is reduced per (crm_id, day) before the voter-base join, so a
+    CRM id holding a large share of a batch costs one row per day.
     """
-    walks = weighted_walks(contacts, crm_codes, after=after)
-    placed = place_by_crm(walks, voter_base, precinct_xwalk, prefixes=prefixes)
-    return placed.groupBy("pctnum", F.col("day").alias("contact_date")).agg(
-        F.sum("walk_w").alias("attempts"),
-        F.sum(F.col("walk_w") * F.col("success_w")).alias("contacts"),
+    scoped = walk_scope_daily(batch, voter_base, precinct_xwalk, crm_codes, after=after, prefixes=prefixes)
+    return scoped.groupBy("pctnum", F.col("day").alias("contact_date")).agg(
+        F.sum("attempts").alias("attempts"), F.sum("contacts").alias("contacts")
     )
 
 
 def start_walk_counts(
-    counts: DataFrame, table: str, checkpoint: str, *, path: str | None = None, available_now: bool = True
+    spark: SparkSession,
+    contacts: DataFrame,
+    voter_base: DataFrame,
+    precinct_xwalk: DataFrame,
+    crm_codes: DataFrame,
+    root: str,
+    checkpoint: str,
+    *,
+    available_now: bool = True,
 ) -> StreamingQuery:
-    """Write the complete running totals to a table after every micro-batch."""
+    """Keep running walk totals of a contact stream under ``root``.
+
+    Every micro-batch writes its own counts to ``root/deltas/batch_id=<id>``
+    with dynamic partition overwrite, so replaying a batch after a failure
+    rewrites the same folder instead of adding twice.  Late rows simply add
+    to their day.  Read the totals with :func:`walk_counts_table`.
+    """
 
-    def replace(batch: DataFrame, batch_id: int) -> None:
-        writer = batch.write.mode("overwrite").format("parquet")
-        if path:
-            writer = writer.option("path", path)
-        writer.saveAsTable(table)
+    def write_delta(batch: DataFrame, batch_id: int) -> None:
+        delta = walk_count_deltas(batch, voter_base, precinct_xwalk, crm_codes).withColumn(
+            "batch_id", F.lit(batch_id).cast("long")
+        )
+        (
+            delta.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(f"{root}/deltas")
+        )
 
-    writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(replace)
+    writer = contacts.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_delta)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
+def walk_counts_table(spark: SparkSession, root: str) -> DataFrame:
+    """Running totals per (pctnum, contact_date): the sum of all batch counts."""
+    deltas = spark.read.parquet(f"{root}/deltas")
+    return deltas.groupBy("pctnum", "contact_date").agg(
+        F.sum("attempts").alias("attempts"), F.sum("contacts").alias("contacts")
+    )
+
+
 HOURLY_LATENESS = dt.timedelta(days=7)
 
 

@@ -84,3 +84,22 @@ def test_hourly_counts_apply_lateness_rule(spark, tmp_path):
     got = sorted(map(tuple, streams.close_all_hours(spark, root, buckets=4).collect()))
     # Contact 1 counts once over two versions; contact 3 synced one second too late.
     assert got == [(7, TS("2025-03-01 10:00:00"), 2), (8, TS("2025-03-09 09:00:00"), 1)]
+
+
+def test_walk_counts_stream_equals_batch(spark, small_dir, tmp_path):
+    from knockwise.plans import crm
+
+    contacts = read_table(spark, small_dir, "contacts")
+    base, xwalk, codes = (read_table(spark, small_dir, n) for n in ("voter_base", "precinct_xwalk", "crm_codes"))
+    src = tmp_path / "src"
+    contacts.repartition(2).write.parquet(str(src))
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    root, checkpoint = str(tmp_path / "totals"), str(tmp_path / "progress")
+    for i, name in enumerate(sorted(n for n in os.listdir(src) if n.endswith(".parquet"))):
+        shutil.copy(src / name, landing / f"{i:02d}-{name}")
+        stream = streams.contact_stream(spark, str(landing), max_files_per_trigger=1)
+        streams.start_walk_counts(spark, stream, base, xwalk, codes, root, checkpoint).awaitTermination()
+    got = streams.walk_counts_table(spark, root)
+    want = crm.walk_totals_daily(contacts, base, xwalk, codes).drop("doors")
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
