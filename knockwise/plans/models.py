@@ -76,7 +76,10 @@ def contact_success_model(
     model_path: str | None = None,
 ) -> DataFrame:
     """Score every walk contact on or after ``split`` with a model trained before it."""
-    rows = contact_features(contacts, crm_codes, split)
+    # Training reads the features several times (encoder fit, prior, solver
+    # passes, scoring); a reliable checkpoint computes them once and cuts
+    # the lineage back to the contact table.
+    rows = contact_features(contacts, crm_codes, split).checkpoint()
     train = rows.where("is_train")
     rates = canvasser_rates(train)
     prior = train.agg(F.avg("label")).first()[0] or 0.0
@@ -140,7 +143,7 @@ def support_score_model(
     model_path: str | None = None,
 ) -> DataFrame:
     """Score every voter with a support model trained on people whose id is not divisible by 5."""
-    features = voter_features(person_attributes, registrations)
+    features = voter_features(person_attributes, registrations).checkpoint()
     labelled = support_labels(survey_responses).join(features, "person_id").where(is_training_person())
     indexers = [
         StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in ("gender", "race", "income")
