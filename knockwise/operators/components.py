@@ -31,7 +31,8 @@ def connected_components(members: DataFrame, edges: DataFrame, *, max_rounds: in
     settled after ``max_rounds`` rounds.
     """
     checkpoint_root(members.sparkSession)
-    edges = edges.select("member", "key").distinct()
+    # Every round reads the edges twice; materialise them once.
+    edges = edges.select("member", "key").distinct().checkpoint()
     labels = members.select("member").distinct().withColumn("label", F.col("member")).checkpoint()
     for _ in range(max_rounds):
         key_min = edges.join(labels, "member").groupBy("key").agg(F.min("label").alias("key_label"))
