@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from knockwise.operators.versions import latest_versions
+from knockwise.operators.versions import latest_versions, upsert_latest
 from knockwise.session import checkpoint_root
 
 BUCKET = "bucket"
@@ -64,7 +64,7 @@ def upsert_versions(
     if stored is None:
         merged = newest
     else:
-        merged = latest_versions(stored.select(*columns, BUCKET).unionByName(newest), key, order)
+        merged = upsert_latest(stored.select(*columns, BUCKET), newest, key, order)
     if keep is not None:
         merged = merged.where(keep)
     merged = merged.checkpoint(eager=True)

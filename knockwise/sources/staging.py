@@ -9,11 +9,6 @@ from knockwise.sources.exports import read_exports_as_text, typed_canvass_rows
 from knockwise.sources.tables import SCHEMAS
 
 
-def quote_name(name: str) -> str:
-    """Quote each part of a dotted table name separately."""
-    return ".".join(f"`{part.replace('`', '``')}`" for part in name.split("."))
-
-
 def publish(df: DataFrame, name: str) -> DataFrame:
     """Publish a report as a replaceable temporary view and return it unchanged."""
     df.createOrReplaceTempView(name)
