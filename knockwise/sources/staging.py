@@ -38,10 +38,21 @@ def load_staging(
     typed = typed_canvass_rows(text)
     schema = SCHEMAS["canvass_results"]
     typed = typed.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-    writer = typed.write.mode("overwrite").format("parquet")
+    return save_staging(typed, table, path=path, partition_by=partition_by)
+
+
+def save_staging(
+    df: DataFrame, table: str, *, path: str | None = None, partition_by: tuple[str, ...] = ()
+) -> DataFrame:
+    """Replace a Parquet staging table with ``df`` and return the table.
+
+    The write overwrites, so repeating it with the same rows leaves the same
+    table.  ``path`` makes the table external at that location.
+    """
+    writer = df.write.mode("overwrite").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if path:
         writer = writer.option("path", path)
     writer.saveAsTable(table)
-    return spark.table(table)
+    return df.sparkSession.table(table)
