@@ -75,7 +75,11 @@ def contact_success_model(
     split: dt.date = CONTACT_SPLIT,
     model_path: str | None = None,
 ) -> DataFrame:
-    """Score every walk contact on or after ``split`` with a model trained before it."""
+    """Score every walk contact on or after ``split`` with a model trained before it.
+
+    With ``model_path`` (a folder that must not exist yet) the fitted pipeline
+    and the canvasser rates it needs are saved for later scoring.
+    """
     # Training reads the features several times (encoder fit, prior, solver
     # passes, scoring); a reliable checkpoint computes them once and cuts
     # the lineage back to the contact table.
@@ -95,8 +99,9 @@ def contact_success_model(
     )
     model = pipeline.fit(_with_rates(train, rates, prior))
     if model_path:
-        model.write().overwrite().save(os.path.join(model_path, "pipeline"))
-        rates.write.mode("overwrite").parquet(os.path.join(model_path, "canvasser_rates"))
+        # A new folder per trained model: saving never replaces an earlier model.
+        model.write().save(os.path.join(model_path, "pipeline"))
+        rates.write.mode("errorifexists").parquet(os.path.join(model_path, "canvasser_rates"))
     test = rows.where(~F.col("is_train"))
     return _score(model, _with_rates(test, rates, prior), "contact_id")
 
@@ -142,7 +147,11 @@ def support_score_model(
     *,
     model_path: str | None = None,
 ) -> DataFrame:
-    """Score every voter with a support model trained on people whose id is not divisible by 5."""
+    """Score every voter with a support model trained on people whose id is not divisible by 5.
+
+    With ``model_path`` (a folder that must not exist yet) the fitted
+    pipeline is saved for later scoring.
+    """
     features = voter_features(person_attributes, registrations).checkpoint()
     labelled = support_labels(survey_responses).join(features, "person_id").where(is_training_person())
     indexers = [
@@ -169,5 +178,5 @@ def support_score_model(
     )
     model = pipeline.fit(labelled)
     if model_path:
-        model.write().overwrite().save(model_path)
+        model.write().save(model_path)
     return _score(model, features, "person_id")
