@@ -102,7 +102,11 @@ def write_walk_lists(rows: DataFrame, root: str) -> str:
     """
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     run = f"{root.rstrip('/')}/run-{stamp}-{uuid.uuid4().hex[:6]}"
-    write_csv(rows.repartition("pctnum"), run, partition_by=["pctnum"])
+    # Range partitioning on (precinct, person) gives each task a contiguous run
+    # of precincts, so a task writes few folders, and a precinct too big for
+    # one task is split over several files of its folder.
+    ordered = rows.repartitionByRange("pctnum", "person_id").sortWithinPartitions("pctnum")
+    write_csv(ordered, run, partition_by=["pctnum"])
     return run
 
 
