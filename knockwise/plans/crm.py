@@ -192,9 +192,8 @@ def approx_doors_by_precinct(
     distinct pairs; the set of precincts is exact.
     """
     scoped = walk_scope_daily(contacts, voter_base, precinct_xwalk, crm_codes, after=after, prefixes=prefixes)
-    door = F.when(
-        F.col("household_id").isNotNull(), F.concat_ws("|", F.col("household_id"), F.col("day").cast("string"))
-    )
+    # One 64-bit value per (household, day) pair; NULL households are no door.
+    door = F.when(F.col("household_id").isNotNull(), F.xxhash64("household_id", "day"))
     return scoped.groupBy("pctnum").agg(
         F.approx_count_distinct(door, rsd).cast("double").alias("doors_estimate")
     )
