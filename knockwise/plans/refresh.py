@@ -104,8 +104,12 @@ def write_walk_lists(rows: DataFrame, root: str) -> str:
     run = f"{root.rstrip('/')}/run-{stamp}-{uuid.uuid4().hex[:6]}"
     # Range partitioning on (precinct, person) gives each task a contiguous run
     # of precincts, so a task writes few folders, and a precinct too big for
-    # one task is split over several files of its folder.
-    ordered = rows.repartitionByRange("pctnum", "person_id").sortWithinPartitions("pctnum")
+    # one task is split over several files of its folder.  The task count is
+    # the cluster's parallelism: the cost here is folders, not bytes, so the
+    # adaptive coalescing of small partitions must not fold the write into a
+    # few tasks.
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    ordered = rows.repartitionByRange(tasks, "pctnum", "person_id").sortWithinPartitions("pctnum")
     write_csv(ordered, run, partition_by=["pctnum"])
     return run
 
