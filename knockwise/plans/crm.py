@@ -32,6 +32,9 @@ from knockwise.operators.dimensions import (
 )
 from knockwise.operators.versions import latest_versions
 
+# Default scope of the CRM walk reports: contacts on days after the new year,
+# in precincts whose canonical id starts with a county prefix (three
+# counties on the map, two for the conversation notes).
 DEFAULT_AFTER = dt.date(2025, 1, 1)
 MAP_PREFIXES = ("YU", "PM", "CH")
 NOTES_PREFIXES = ("YU", "PM")

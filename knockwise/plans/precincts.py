@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 from knockwise.functions.labels import is_success, phase_tag
 from knockwise.operators.dimensions import VOTERFILE_CODES, crosswalk, small
 
+# Default campaign parameters: the state whose registrations place a voter,
+# and the primary date splitting pre- from post-primary activity.
 DEFAULT_STATE = "AZ"
 DEFAULT_CUTOFF = dt.date(2025, 7, 15)
 KEYS = ["pctnum", "contact_date"]
