@@ -206,10 +206,10 @@ def start_canvasser_hourly(
     def step(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         previous = _clock(session, clock_path)
-        batch.agg(F.max("modified_at").alias("clock")).where("clock IS NOT NULL").write.mode("append").parquet(
-            clock_path
-        )
-        clock = _clock(session, clock_path)
+        latest = batch.agg(F.max("modified_at")).first()[0]
+        if latest is not None:
+            session.createDataFrame([(latest,)], "clock timestamp_ntz").write.mode("append").parquet(clock_path)
+        clock = max((c for c in (previous, latest) if c is not None), default=None)
         rows = hourly_members(batch, lateness).select(*keys, "close_at")
         # Expire only hours that were already closed, and so emitted, before this batch.
         keep = None
