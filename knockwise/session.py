@@ -29,7 +29,14 @@ CLUSTER_CONF = {
 
 
 def build_session(master: str | None = None, app_name: str = "knockwise", **conf: str) -> SparkSession:
-    """Create or reuse a session with the library's settings; ``conf`` overrides them."""
+    """Create a session with the library's settings; ``conf`` overrides them.
+
+    An already active session is returned unchanged, so calling this from
+    inside an application never rewrites that application's settings.
+    """
+    active = SparkSession.getActiveSession()
+    if active is not None:
+        return active
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
