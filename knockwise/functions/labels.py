@@ -166,6 +166,17 @@ def as_date(value: str | _dt.date) -> _dt.date:
     return value if isinstance(value, _dt.date) else _dt.date.fromisoformat(value)
 
 
+def wall_clock(value: _dt.datetime | _dt.date) -> Column:
+    """A TIMESTAMP_NTZ literal with exactly this wall-clock time.
+
+    Built from text, so neither the Python process's nor the session's time
+    zone can shift it when it is compared with TIMESTAMP_NTZ columns.
+    """
+    if not isinstance(value, _dt.datetime):
+        value = _dt.datetime.combine(value, _dt.time())
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def phase_tag(day: str | Column, cutoff: str | _dt.date) -> Column:
     """'pre-primary' on or before the cutoff day, 'post-primary' after it, NULL without a day."""
     d, cut = col(day), F.lit(as_date(cutoff))

@@ -26,7 +26,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from knockwise.functions.labels import strip_quotes
+from knockwise.functions.labels import strip_quotes, wall_clock
 from knockwise.plans.crm import current_walks
 
 CONTACT_SPLIT = dt.date(2025, 8, 1)
@@ -44,7 +44,7 @@ def contact_features(contacts: DataFrame, crm_codes: DataFrame, split: dt.date =
         "contact_id",
         "canvassed_by",
         F.col("success").cast("double").alias("label"),
-        (F.col("contacted_at") < F.lit(dt.datetime.combine(split, dt.time()))).alias("is_train"),
+        (F.col("contacted_at") < wall_clock(split)).alias("is_train"),
         F.hour("contacted_at").alias("hour"),
         ((F.dayofweek("contacted_at") + 5) % 7).alias("weekday"),
         (F.col("contacted_at") == F.col("day").cast("timestamp_ntz")).cast("double").alias("date_only"),

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
+from knockwise.functions.labels import wall_clock
 from knockwise.operators.upsert import upsert_versions
 from knockwise.plans.crm import DEFAULT_AFTER, MAP_PREFIXES, walk_scope_daily
 from knockwise.sources.exports import (
@@ -214,13 +215,13 @@ def start_canvasser_hourly(
         # Expire only hours that were already closed, and so emitted, before this batch.
         keep = None
         if retention is not None and previous is not None:
-            keep = F.col("close_at") >= F.lit(previous - retention)
+            keep = F.col("close_at") >= wall_clock(previous - retention)
         upsert_versions(session, rows, members_path, key=keys, order="close_at", buckets=buckets, keep=keep)
         if clock is None:
             return
         members = session.read.parquet(members_path).select(*keys, "close_at")
-        closed = members.where(F.col("close_at") <= F.lit(clock))
-        newly = closed if previous is None else closed.where(F.col("close_at") > F.lit(previous))
+        closed = members.where(F.col("close_at") <= wall_clock(clock))
+        newly = closed if previous is None else closed.where(F.col("close_at") > wall_clock(previous))
         window = ["canvassed_by", "hour_start"]
         due = newly.select(*window).unionByName(
             closed.join(rows.select(*window).distinct(), window, "left_semi").select(*window)
