@@ -424,3 +424,8 @@ compare_date_literal = blocks.compare_date_literal
 def target_coverage_by_phase(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return history.target_coverage_by_phase(t.registrations, t.precinct_xwalk, t.person_attributes, t.canvass_results)
+
+
+def turf_completion(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return history.turf_completion(t.registrations, t.precinct_xwalk, t.persons, t.canvass_results)

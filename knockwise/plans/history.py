@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from knockwise.functions.labels import as_date, is_success
+from knockwise.plans.households import address_key
 from knockwise.plans.precincts import DEFAULT_CUTOFF, DEFAULT_STATE, person_precincts
 
 
@@ -205,3 +206,42 @@ def target_coverage_by_phase(
         F.count_if(F.col("first_reached") > cut).alias("reached_post"),
         F.count_if(F.col("first_reached").isNull()).alias("unreached"),
     )
+
+
+def turf_completion(
+    registrations: DataFrame,
+    precinct_xwalk: DataFrame,
+    persons: DataFrame,
+    canvass_results: DataFrame,
+    *,
+    state: str = DEFAULT_STATE,
+) -> DataFrame:
+    """Per precinct, how many registered households were knocked and reached.
+
+    A household is a normalised (street line, city) pair of the voter file;
+    people without one are left out.  A household is knocked when any of its
+    in-state registrants has a canvass row, and reached when one has a
+    'Canvassed' row.  Visits are reduced per person before any join.
+    """
+    tried = (
+        canvass_results.where(F.col("person_id").isNotNull())
+        .groupBy("person_id")
+        .agg(F.max(F.coalesce(is_success("result"), F.lit(False))).alias("reached"))
+    )
+    homes = persons.select("person_id", address_key().alias("home")).where(F.col("home").isNotNull()).distinct()
+    per_home = (
+        _members(registrations, precinct_xwalk, state)
+        .join(homes, "person_id")
+        .join(tried, "person_id", "left")
+        .groupBy("pctnum", "home")
+        .agg(F.count("reached").alias("tried"), F.max("reached").alias("reached"))
+    )
+    return per_home.groupBy("pctnum").agg(
+        F.count(F.lit(1)).alias("households"),
+        F.count_if(F.col("tried") > 0).alias("knocked"),
+        F.count_if("reached").alias("reached"),
+    ).select(
+        "pctnum", "households", "knocked", "reached",
+        (F.col("knocked") / F.col("households")).alias("knocked_share"),
+        (F.col("reached") / F.col("households")).alias("reached_share"),
+    )
