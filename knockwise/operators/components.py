@@ -1,18 +1,17 @@
-"""Connected components of a bipartite member-key graph, on Spark.
-
-Members (people) are linked when they share a key (an address or a phone
-number).  Components are found by min-label propagation with pointer
-jumping: every round, each key takes the smallest label of its members,
-each member takes the smallest label among its keys and its current label,
-and each member then jumps to its label's label.  Rounds run until no
-label changes; each round's labels are checkpointed to the shared
-checkpoint folder, which cuts the lineage and lets a lost executor be
-replaced without recomputing earlier rounds.
-
-Every step is a join or grouped ``min`` on members or keys, so a key shared
-by a large share of all members is reduced by map-side partial aggregation
-and its join is split by adaptive skew handling; no member list is ever
-collected.
+"""Connected components, on Spark.
+
+``linked_components`` takes a list of links and alternates two steps until
+nothing changes.  In the first, every node hangs its larger neighbours on the
+smallest node it knows; in the second, every node hangs itself and its
+smaller neighbours there.  Each pair of steps at least roughly halves the
+distance to the smallest member, so a chain of any length settles in a number
+of rounds that grows with the logarithm of its length.  The links of a round
+are checkpointed to the shared folder, which cuts the lineage and lets a lost
+executor be replaced without repeating earlier rounds.
+
+Both steps are grouped minimums and joins on the node.  The minimums are
+combined before the shuffle and skewed joins are split by adaptive
+execution; no neighbour list is ever collected.
 """
 
 from __future__ import annotations
@@ -23,34 +22,76 @@ from pyspark.sql import functions as F
 from knockwise.session import checkpoint_root
 
 
-def connected_components(members: DataFrame, edges: DataFrame, *, max_rounds: int = 100) -> DataFrame:
+def linked_components(links: DataFrame) -> DataFrame:
+    """Smallest node reachable from every node that has a link.
+
+    ``links`` has two columns of one orderable type, in any direction and
+    with any repeats; NULL ends and links of a node with itself are ignored.
+    Returns ``node, component``, with one row per node that is linked to
+    another one.
+    """
+    checkpoint_root(links.sparkSession)
+    a, b = (F.col(f"`{c}`") for c in links.columns)
+    edges = (
+        links.where(a != b)
+        .select(F.greatest(a, b).alias("node"), F.least(a, b).alias("parent"))
+        .distinct()
+        .checkpoint()
+    )
+    seen = _signature(edges)
+    while True:
+        edges = _hang_smaller(_hang_larger(edges)).checkpoint()
+        now = _signature(edges)
+        if now == seen:
+            return edges.select("node", F.col("parent").alias("component")).unionByName(
+                edges.select(F.col("parent").alias("node"), F.col("parent").alias("component")).distinct()
+            )
+        seen = now
+
+
+def _hang_larger(edges: DataFrame) -> DataFrame:
+    both = edges.unionByName(edges.select(F.col("parent").alias("node"), F.col("node").alias("parent")))
+    lowest = both.groupBy("node").agg(F.min("parent").alias("low"))
+    return (
+        both.join(lowest, "node")
+        .where(F.col("parent") > F.col("node"))
+        .select(F.col("parent").alias("node"), F.least("low", "node").alias("parent"))
+        .distinct()
+    )
+
+
+def _hang_smaller(edges: DataFrame) -> DataFrame:
+    lowest = edges.groupBy("node").agg(F.min("parent").alias("low"))
+    moved = edges.join(lowest, "node").where(F.col("parent") != F.col("low"))
+    return (
+        moved.select(F.col("parent").alias("node"), F.col("low").alias("parent"))
+        .unionByName(lowest.select("node", F.col("low").alias("parent")))
+        .distinct()
+    )
+
+
+def _signature(edges: DataFrame) -> tuple:
+    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "parent"))).first())
+
+
+def connected_components(members: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every member with the smallest member id of its component.
 
     ``members`` has one column ``member``; ``edges`` has ``member`` and
-    ``key``.  Returns ``member, component``.  Raises if the labels have not
-    settled after ``max_rounds`` rounds.
+    ``key``, and members that share a key are linked.  Returns
+    ``member, component``.
     """
     checkpoint_root(members.sparkSession)
-    # Every round reads the edges twice; materialise them once.
     edges = edges.select("member", "key").distinct().checkpoint()
-    labels = members.select("member").distinct().withColumn("label", F.col("member")).checkpoint()
-    for _ in range(max_rounds):
-        key_min = edges.join(labels, "member").groupBy("key").agg(F.min("label").alias("key_label"))
-        via_keys = edges.join(key_min, "key").groupBy("member").agg(F.min("key_label").alias("key_label"))
-        stepped = labels.join(via_keys, "member", "left").select(
-            "member", F.least("label", F.coalesce("key_label", "label")).alias("label")
-        )
-        parent = stepped.select(F.col("member").alias("label"), F.col("label").alias("parent_label"))
-        jumped = stepped.join(parent, "label", "left").select(
-            "member", F.least("label", F.coalesce("parent_label", "label")).alias("label")
-        ).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "member").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            return labels.select("member", F.col("label").alias("component"))
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+    smallest = edges.groupBy("key").agg(F.min("member").alias("first"))
+    links = edges.join(smallest, "key").select("member", "first")
+    found = linked_components(links).withColumnRenamed("node", "member")
+    return (
+        members.select("member")
+        .distinct()
+        .join(found, "member", "left")
+        .select("member", F.coalesce("component", "member").alias("component"))
+    )
 
 
 def with_component_size(components: DataFrame) -> DataFrame:

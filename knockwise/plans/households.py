@@ -26,7 +26,7 @@ def phone_key(number: str) -> Column:
     return F.when(F.length(digits) >= MIN_PHONE_DIGITS, F.concat(F.lit("P|"), digits))
 
 
-def household_components(persons: DataFrame, phones: DataFrame, *, max_rounds: int = 100) -> DataFrame:
+def household_components(persons: DataFrame, phones: DataFrame) -> DataFrame:
     """person_id, component_id (smallest id in the component), component_size."""
     people = persons.select(F.col("person_id").alias("member")).distinct()
     by_address = persons.select(F.col("person_id").alias("member"), address_key().alias("key"))
@@ -35,7 +35,7 @@ def household_components(persons: DataFrame, phones: DataFrame, *, max_rounds: i
         F.explode(F.array(phone_key("cell_phone"), phone_key("land_phone"))).alias("key"),
     ).join(people, "member", "left_semi")
     edges = by_address.unionByName(by_phone).where(F.col("key").isNotNull())
-    components = connected_components(people, edges, max_rounds=max_rounds)
+    components = connected_components(people, edges)
     return with_component_size(components).select(
         F.col("member").alias("person_id"),
         F.col("component").alias("component_id"),

@@ -4,6 +4,9 @@ import os
 import re
 from collections import Counter
 
+from pyspark.sql.classic.dataframe import DataFrame
+
+from knockwise.operators.components import linked_components
 from knockwise.plans.households import household_components
 from knockwise.sources.tables import read_table
 from tests.conftest import data_root
@@ -75,3 +78,19 @@ def test_matches_brute_force_on_tables(spark):
         [tuple(r) for r in phones.select("person_id", "cell_phone", "land_phone").collect()],
     )
     assert got == want
+
+
+def test_long_chains_settle_in_few_rounds(spark, monkeypatch):
+    # A chain 1 - 300 - 299 - ... - 2: the smallest id is 299 links away from the last.
+    chain = [1, *range(300, 1, -1)]
+    links = [*zip(chain, chain[1:]), (400, 401), (401, 400), (7, 7), (None, 3)]
+    rounds = []
+    whole = DataFrame.checkpoint
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", lambda self: rounds.append(1) or whole(self))
+    found = linked_components(spark.createDataFrame(links, "a long, b long"))
+    assert {r.node: r.component for r in found.collect()} == dict.fromkeys(range(1, 301), 1) | {400: 400, 401: 400}
+    assert len(rounds) <= 20
+
+
+def test_no_links(spark):
+    assert linked_components(spark.createDataFrame([], "a long, b long")).count() == 0
