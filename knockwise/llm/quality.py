@@ -188,17 +188,19 @@ def add_figures(docs: DataFrame, *, text_col: str = "text") -> DataFrame:
 
 
 def train(labelled: DataFrame, *, sample_rows: int = 20_000) -> QualityModel:
-    """Fit a model on at most ``sample_rows`` rows of ``figures`` and ``good`` (0 or 1).
+    """Fit a model on about ``sample_rows`` rows of ``figures`` and ``good`` (0 or 1).
 
-    The sample is the rows whose figures hash lowest.  Without any rows the
+    The sample is the rows whose figures hash below the share this takes.  Without any rows the
     model scores every text 0.5.
     """
+    known = labelled.where("figures IS NOT NULL AND good IS NOT NULL")
+    share = sample_rows / max(1, known.count())
+    order = F.pmod(F.xxhash64("figures"), F.lit(1 << 52))
     rows = (
-        labelled.where("figures IS NOT NULL AND good IS NOT NULL")
+        known.where(order < int(min(1.0, share) * (1 << 52)))
         .select("figures", F.col("good").cast("double").alias("good"))
-        .orderBy(F.xxhash64("figures"), "good")
-        .limit(sample_rows)
         .toPandas()
+        .sort_values("figures", key=lambda c: c.map(tuple), kind="stable", ignore_index=True)
     )
     figures = np.array(rows["figures"].tolist(), float).reshape(-1, len(FEATURES))
     return boost(figures, rows["good"].to_numpy(float))
