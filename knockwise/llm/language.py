@@ -22,7 +22,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 BUCKET_BITS = 17
 UNKNOWN = "und"
@@ -129,9 +128,9 @@ def train(
     epochs: int = 6,
     rate: float = 1.0,
 ) -> LanguageModel:
-    """Fit a model on at most ``per_language`` documents of the commonest languages.
+    """Fit a model on about ``per_language`` documents of each of the commonest languages.
 
-    The sample is the documents whose text hashes lowest.  Rows without a
+    The sample is the documents whose text hashes below the share this takes.  Rows without a
     language or text are ignored; without any others the model knows no
     language and answers ``und``.
     """
@@ -139,23 +138,13 @@ def train(
     rows = labelled.where(text.isNotNull() & lang.isNotNull()).select(
         text.alias("text"), lang.alias("lang"), F.pmod(F.xxhash64(text), F.lit(1 << 52)).alias("order")
     )
-    nth = F.row_number().over(Window.partitionBy("lang").orderBy("order"))
-    cuts = (
-        rows.select("lang", "order")
-        .withColumn("nth", nth)
-        .where(F.col("nth") <= per_language)
-        .groupBy("lang")
-        .agg(F.max("order").alias("cut"), F.count(F.lit(1)).alias("n"))
-        .orderBy(F.desc("n"), "lang")
-        .limit(most_languages)
-        .collect()
-    )
-    if not cuts:
+    sizes = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most_languages).collect()
+    if not sizes:
         return LanguageModel([], np.zeros((0, 0), np.float32), 1.0)
-    languages = sorted(r["lang"] for r in cuts)
+    languages = sorted(r["lang"] for r in sizes)
     chosen = F.lit(False)
-    for r in cuts:
-        chosen |= (F.col("lang") == r["lang"]) & (F.col("order") <= r["cut"])
+    for r in sizes:
+        chosen |= (F.col("lang") == r["lang"]) & (F.col("order") < int(per_language / r["count"] * (1 << 52)))
     found = (
         rows.where(chosen)
         .dropDuplicates(["lang", "order"])
