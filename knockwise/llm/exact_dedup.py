@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from knockwise.llm.common import save, slot, text_or_empty
+from knockwise.llm.common import broadcast_if_small, save, slot, text_or_empty
 
 PREFIX_CHARS = 256
 
@@ -58,12 +58,15 @@ def find_copies(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "tex
     rows = save(
         hashed.where("full IS NOT NULL").groupBy("row", "id", "size", "prefix", "full").agg(F.count(F.lit(1)).alias("n"))
     )
-    groups = rows.groupBy("size", "prefix", "full").agg(
-        F.max(F.struct(F.col("id").isNotNull().alias("known"), "id", F.xxhash64("row").alias("tie"))).alias("best"),
-        F.sum("n").alias("group_size"),
+    # Saved, so that the join below can split a group that very many rows share.
+    groups = save(
+        rows.groupBy("size", "prefix", "full").agg(
+            F.max(F.struct(F.col("id").isNotNull().alias("known"), "id", F.xxhash64("row").alias("tie"))).alias("best"),
+            F.sum("n").alias("group_size"),
+        )
     )
     grouped = (
-        rows.join(groups, ["size", "prefix", "full"])
+        rows.join(broadcast_if_small(groups), ["size", "prefix", "full"])
         .withColumn("stays", F.col("id").eqNullSafe(F.col("best.id")) & (F.xxhash64("row") == F.col("best.tie")))
         .withColumn("nth", F.explode(F.sequence(F.lit(1).cast("long"), F.col("n"))))
         .select(
