@@ -24,7 +24,7 @@ from pyspark.sql.window import Window
 from knockwise.llm.common import WORD, word_count
 
 # Pieces that are numbered together.
-GROUP_PIECES = 20_000
+GROUP_PIECES = 4_000
 
 
 def best_bounds(counts: np.ndarray, buckets: int) -> list[int]:
