@@ -1,36 +1,30 @@
-"""Keyed upserts into a Parquet table without a transactional table format.
+"""Keyed upserts into Parquet folders without a transactional table format.
 
-The table is hash-partitioned into ``buckets`` folders by the key.  A batch
-of new versions touches some buckets; only those are read, merged with the
-batch (newest version per key wins) and rewritten with dynamic partition
-overwrite, so the cost of a merge follows the batch, not the table.  The
-merged rows are checkpointed to the session's shared checkpoint folder
-before the rewrite, which cuts their lineage from the files being replaced.
-Merging the same batch again changes nothing.
+A batch of new versions is reduced to the newest per key and written as a
+part of its own; stored rows are never touched.  Reading takes the newest
+version of every key over all parts.  Now and then the parts are folded into
+one, so neither a write nor a read grows with the number of batches.  A batch
+that is merged again, after a failure or on purpose, changes nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
-from knockwise.operators.versions import latest_versions, upsert_latest
-from knockwise.session import checkpoint_root
+from knockwise.operators.versions import latest_versions
+from knockwise.sources.folders import FolderTable
 
-BUCKET = "bucket"
 
-
-def bucket_of(key: str | Sequence[str], buckets: int):
-    keys = [key] if isinstance(key, str) else list(key)
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-
-
-def read_current(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """The stored table without its bucket column."""
-    return spark.read.parquet(path).select(*columns)
+def read_current(
+    spark: SparkSession, path: str, *, key: str | Sequence[str] = "contact_id", order: str = "modified_at"
+) -> DataFrame:
+    """The newest version of every key.  Raises if nothing was ever stored."""
+    stored = FolderTable(spark, path).read()
+    if stored is None:
+        raise FileNotFoundError(f"no stored rows under {path}")
+    return latest_versions(stored, key, order)
 
 
 def upsert_versions(
@@ -40,38 +34,17 @@ def upsert_versions(
     *,
     key: str | Sequence[str] = "contact_id",
     order: str = "modified_at",
-    buckets: int = 64,
-    keep: Column | None = None,
+    number: int | None = None,
 ) -> None:
-    """Merge ``batch`` into the bucketed Parquet table at ``path`` by ``key``.
+    """Merge ``batch`` into the table at ``path`` by ``key``.
 
     A batch row replaces the stored row for its key only when its ``order``
     value is later; new keys are inserted; older or equal versions change
     nothing.  Rows equal in key and order are treated as identical copies.
-    ``keep`` optionally filters the merged rows of the touched buckets
-    before they are written, which lets a caller expire old keys.
+    ``number`` is the batch's place in a stream; a repeated one replaces the
+    batch's earlier write.  A table takes either numbered batches or
+    unnumbered ones, not both.
     """
-    checkpoint_root(spark)
-    columns = batch.columns
-    newest = latest_versions(batch, key, order).withColumn(BUCKET, bucket_of(key, buckets))
-    touched = [r[BUCKET] for r in newest.select(BUCKET).distinct().collect()]
-    if not touched:
-        return
-    try:
-        stored = spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
-    except AnalysisException:
-        stored = None  # nothing stored yet
-    if stored is None:
-        merged = newest
-    else:
-        merged = upsert_latest(stored.select(*columns, BUCKET), newest, key, order)
-    if keep is not None:
-        merged = merged.where(keep)
-    merged = merged.checkpoint(eager=True)
-    (
-        merged.repartition(BUCKET)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
+    table = FolderTable(spark, path)
+    table.write(latest_versions(batch, key, order), "part", number)
+    table.fold(lambda rows: latest_versions(rows, key, order))

@@ -2,9 +2,10 @@
 
 ``refresh_dashboard`` merges new exports, reloads the staging table and
 republishes every dashboard report from one run configuration.  Each run
-loads its own staging table version; all reports are built and counted
-from it before any view is replaced, so a failing step leaves the
-previously published reports, and the staging version they read, in place.
+loads its own staging table version and writes every report once, to a folder
+of its own.  Only when all are written does a small index name them as the
+published ones, so a failing step leaves the earlier reports in place.  Any
+later session reads them with ``read_report``.
 """
 
 from __future__ import annotations
@@ -15,10 +16,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from knockwise.plans import crm, demographics, history, precincts, surveys
 from knockwise.sources.exports import merge_exports, read_csv_folder, write_csv
+from knockwise.sources.folders import FolderTable
 from knockwise.sources.staging import load_staging, publish
 from knockwise.sources.tables import Tables
 
@@ -29,6 +32,7 @@ class RunConfig:
 
     tables_folder: str
     staging_table: str
+    reports_path: str
     staging_path: str | None = None
     state: str = "AZ"
     cutoff: dt.date = dt.date(2025, 7, 15)
@@ -78,12 +82,30 @@ def refresh_dashboard(
     write_csv(merge_exports(spark, export_paths), merged_folder)
     location = f"{config.staging_path.rstrip('/')}/run_{run}" if config.staging_path else None
     staging = load_staging(spark, merged_folder, f"{config.staging_table}_{run}", path=location)
-    reports = dashboard_reports(staging, Tables(spark, config.tables_folder), config)
-    counts = [(name, df.count()) for name, df in reports.items()]
+    index = []
+    for name, df in dashboard_reports(staging, Tables(spark, config.tables_folder), config).items():
+        path = f"{config.reports_path.rstrip('/')}/runs/{run}/{name}"
+        df.write.parquet(path)
+        index.append((name, spark.read.parquet(path).count(), path))
+    published = _report_index(spark, config.reports_path)
+    published.write(spark.createDataFrame(index, "report string, row_count bigint, path string").coalesce(1), "whole")
     publish(staging, config.staging_table)
-    for name, df in reports.items():
-        publish(df, name)
-    return spark.createDataFrame(counts, "report string, row_count bigint")
+    for name, _, path in index:
+        publish(spark.read.parquet(path), name)
+    return published.read().select("report", "row_count")
+
+
+def _report_index(spark: SparkSession, reports_path: str) -> FolderTable:
+    return FolderTable(spark, f"{reports_path.rstrip('/')}/published")
+
+
+def read_report(spark: SparkSession, reports_path: str, name: str) -> DataFrame:
+    """A report as the last complete refresh published it."""
+    index = _report_index(spark, reports_path).read()
+    found = index.where(F.col("report") == name).first() if index is not None else None
+    if found is None:
+        raise LookupError(f"no published report {name!r} under {reports_path}")
+    return spark.read.parquet(found["path"])
 
 
 WALK_LIST_SCHEMA = T.StructType(
@@ -93,15 +115,14 @@ WALK_LIST_SCHEMA = T.StructType(
 
 
 def write_walk_lists(rows: DataFrame, root: str) -> str:
-    """Write one CSV folder per precinct under a new run folder of ``root``.
+    """Write one CSV folder per precinct, in place of the lists of earlier runs.
 
-    Each run writes ``<root>/run-<timestamp>-<id>/pctnum=<P>/`` and returns
-    that run folder; the newest run folder holds the current lists, so an
-    earlier run's lists are replaced without deleting anything.  Zip codes
-    are written as text and keep their leading zeros.
+    Each run writes ``pctnum=<P>/`` folders under a new run folder of
+    ``root`` and returns it.  Readers follow the newest complete run, so a
+    precinct that a later run no longer lists is gone for them.  Zip codes are
+    written as text and keep their leading zeros.
     """
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
-    run = f"{root.rstrip('/')}/run-{stamp}-{uuid.uuid4().hex[:6]}"
+    run = FolderTable(rows.sparkSession, root).new_folder("whole")
     # Range partitioning on (precinct, person) gives each task a contiguous run
     # of precincts, so a task writes few folders, and a precinct too big for
     # one task is split over several files of its folder.  The task count is
@@ -114,9 +135,9 @@ def write_walk_lists(rows: DataFrame, root: str) -> str:
     return run
 
 
-def read_walk_lists(spark: SparkSession, run_folder: str) -> DataFrame:
-    """All rows of the lists written by one run, precinct restored from the folder name."""
-    df = read_csv_folder(spark, run_folder, WALK_LIST_SCHEMA)
+def read_walk_lists(spark: SparkSession, root: str) -> DataFrame:
+    """All rows of the current lists, precinct restored from the folder name."""
+    df = read_csv_folder(spark, FolderTable(spark, root).latest(), WALK_LIST_SCHEMA)
     return df.select("pctnum", "person_id", "first_name", "last_name", "address", "city", "zip")
 
 

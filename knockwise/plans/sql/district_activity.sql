@@ -1,23 +1,14 @@
--- District map layer: successes anchor, attempts lined up on (pctnum, day), district 7 geometry.
-WITH base AS (
-  SELECT s.person_id, s.contact_date, s.result, x.pctnum
-  FROM canvass_results s
-  JOIN registrations r ON s.person_id = r.person_id AND r.state = 'AZ'
-  LEFT JOIN (SELECT precinct_code, pctnum FROM precinct_xwalk WHERE code_system = 'voterfile') x
-    ON r.precinct_code = x.precinct_code
-),
-canvassed AS (
-  SELECT pctnum, contact_date, count(person_id) AS canvassed
-  FROM base WHERE result = 'Canvassed' GROUP BY pctnum, contact_date
-),
-attempted AS (
-  SELECT pctnum, contact_date, count(person_id) AS attempted FROM base GROUP BY pctnum, contact_date
+-- Precinct-days with a conversation in district 7, from one pass over the placed canvass rows.
+SELECT pctnum, talks AS canvassed, if(day IS NULL, NULL, tries) AS attempted,
+       if(day IS NULL, NULL, if(day > DATE '2025-07-15', 'post-primary', 'pre-primary')) AS campaign_phase,
+       county, geometry
+FROM (
+  SELECT x.pctnum, v.contact_date AS day, count(*) AS tries, count(*) FILTER (v.result = 'Canvassed') AS talks
+  FROM precinct_xwalk x
+  JOIN registrations r ON r.precinct_code = x.precinct_code AND r.state = 'AZ'
+  JOIN canvass_results v ON v.person_id = r.person_id
+  WHERE x.code_system = 'voterfile'
+  GROUP BY ALL
 )
-SELECT c.pctnum, c.canvassed, a.attempted,
-       CASE WHEN c.contact_date <= DATE '2025-07-15' THEN 'pre-primary'
-            WHEN c.contact_date > DATE '2025-07-15' THEN 'post-primary' END AS campaign_phase,
-       g.county, g.geometry
-FROM canvassed c
-LEFT JOIN attempted a ON c.pctnum = a.pctnum AND c.contact_date = a.contact_date
-JOIN precinct_geo g ON c.pctnum = g.pctnum
-WHERE g.district = 7
+JOIN precinct_geo USING (pctnum)
+WHERE district = 7 AND talks > 0

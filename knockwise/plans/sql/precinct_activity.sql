@@ -1,30 +1,20 @@
--- Precinct map layer, one subquery per metric lined up on (pctnum, contact_date).
-WITH base AS (
-  SELECT s.person_id, s.contact_date, s.result, x.pctnum
-  FROM canvass_results s
-  JOIN registrations r ON s.person_id = r.person_id AND r.state = 'AZ'
-  LEFT JOIN (SELECT precinct_code, pctnum FROM precinct_xwalk WHERE code_system = 'voterfile') x
-    ON r.precinct_code = x.precinct_code
-),
-canvassed AS (
-  SELECT pctnum, contact_date, count(person_id) AS canvassed
-  FROM base WHERE result = 'Canvassed' GROUP BY pctnum, contact_date
-),
-attempted AS (
-  SELECT pctnum, contact_date, count(person_id) AS attempted FROM base GROUP BY pctnum, contact_date
-),
-doors AS (
-  SELECT b.pctnum, b.contact_date,
-         count(DISTINCT p.address_line1) AS doors_attempted,
-         count(DISTINCT CASE WHEN b.result = 'Canvassed' THEN p.address_line1 END) AS doors_canvassed
-  FROM base b LEFT JOIN persons p ON b.person_id = p.person_id
-  GROUP BY b.pctnum, b.contact_date
+-- Precinct-days with a conversation, from one pass over the placed canvass rows.
+-- Attempts and doors of an unknown precinct or day stay unknown.
+WITH homes AS (SELECT person_id, list(address_line1) AS streets FROM persons GROUP BY person_id),
+days AS (
+  SELECT x.pctnum, v.contact_date AS day, x.pctnum || v.contact_date IS NOT NULL AS known,
+         count(*) AS tries, count(*) FILTER (v.result = 'Canvassed') AS talks,
+         len(list_distinct(flatten(list(h.streets)))) AS doors,
+         len(list_distinct(flatten(list(h.streets) FILTER (v.result = 'Canvassed')))) AS talked_doors
+  FROM canvass_results v
+  JOIN registrations r ON r.person_id = v.person_id AND r.state = 'AZ'
+  LEFT JOIN precinct_xwalk x ON x.precinct_code = r.precinct_code AND x.code_system = 'voterfile'
+  LEFT JOIN homes h ON h.person_id = v.person_id
+  GROUP BY ALL
+  HAVING talks > 0
 )
-SELECT c.pctnum, c.canvassed, a.attempted, d.doors_attempted, d.doors_canvassed,
-       CASE WHEN c.contact_date <= DATE '2025-07-15' THEN 'pre-primary'
-            WHEN c.contact_date > DATE '2025-07-15' THEN 'post-primary' END AS campaign_phase,
-       g.county, g.geometry
-FROM canvassed c
-LEFT JOIN attempted a ON c.pctnum = a.pctnum AND c.contact_date = a.contact_date
-LEFT JOIN doors d ON c.pctnum = d.pctnum AND c.contact_date = d.contact_date
-LEFT JOIN precinct_geo g ON c.pctnum = g.pctnum
+SELECT pctnum, talks AS canvassed, if(known, tries, NULL) AS attempted,
+       if(known, doors, NULL) AS doors_attempted, if(known, talked_doors, NULL) AS doors_canvassed,
+       if(day IS NULL, NULL, if(day > DATE '2025-07-15', 'post-primary', 'pre-primary')) AS campaign_phase,
+       county, geometry
+FROM days LEFT JOIN precinct_geo USING (pctnum)

@@ -1,25 +1,21 @@
--- Walk attempts, doors and conversations per precinct, one subquery per metric.
-WITH scoped AS (
-  SELECT c.crm_id, c.result_id, CAST(c.contacted_at AS DATE) AS day, vb.household_id, x.pctnum
-  FROM contacts c
-  JOIN voter_base vb ON c.crm_id = vb.crm_id
-  JOIN (SELECT * FROM crm_codes WHERE code_type = 'contact_type') t ON c.contact_type_id = t.code_id
-  JOIN precinct_xwalk x ON vb.precinct_code = x.precinct_code AND x.code_system = 'crm'
-  WHERE CAST(c.contacted_at AS DATE) > DATE '2025-01-01' AND c.canvassed_by IS NOT NULL
-    AND t.code_name = 'Walk'
-    AND (x.pctnum LIKE 'YU%' OR x.pctnum LIKE 'PM%' OR x.pctnum LIKE 'CH%')
-),
-attempts AS (SELECT pctnum, count(*) AS attempts FROM scoped GROUP BY pctnum),
-doors AS (
-  SELECT pctnum, count(DISTINCT household_id || '|' || CAST(day AS VARCHAR)) AS doors FROM scoped GROUP BY pctnum
+-- Walks per precinct with a conversation, from one pass; a repeated dictionary row counts again.
+WITH codes AS (
+  SELECT code_id, count(*) FILTER (code_type = 'contact_type' AND code_name = 'Walk') AS walk,
+         count(*) FILTER (code_type = 'result' AND code_name = 'Canvassed') AS talk
+  FROM crm_codes GROUP BY code_id
 ),
-successes AS (
-  SELECT s.pctnum, count(*) AS contacts
-  FROM scoped s JOIN (SELECT * FROM crm_codes WHERE code_type = 'result') r ON s.result_id = r.code_id
-  WHERE r.code_name = 'Canvassed' GROUP BY s.pctnum
+walks AS (
+  SELECT x.pctnum, sum(kind.walk)::BIGINT AS attempts,
+         count(DISTINCT v.household_id || ' on ' || c.contacted_at::DATE) AS doors,
+         sum(kind.walk * coalesce(outcome.talk, 0))::BIGINT AS contacts
+  FROM contacts c
+  JOIN codes kind ON kind.code_id = c.contact_type_id AND kind.walk > 0
+  LEFT JOIN codes outcome ON outcome.code_id = c.result_id
+  JOIN voter_base v ON v.crm_id = c.crm_id
+  JOIN precinct_xwalk x ON x.precinct_code = v.precinct_code AND x.code_system = 'crm'
+  WHERE c.canvassed_by IS NOT NULL AND c.contacted_at::DATE > DATE '2025-01-01' AND left(x.pctnum, 2) IN ('YU', 'PM', 'CH')
+  GROUP BY x.pctnum
 )
-SELECT g.geometry, g.pctnum, g.county, a.attempts, d.doors, c.contacts
-FROM precinct_geo g
-JOIN attempts a ON g.pctnum = a.pctnum
-JOIN doors d ON g.pctnum = d.pctnum
-JOIN successes c ON g.pctnum = c.pctnum
+SELECT geometry, pctnum, county, attempts, doors, contacts
+FROM walks JOIN precinct_geo USING (pctnum)
+WHERE contacts > 0

@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from knockwise.functions.labels import wall_clock
-from knockwise.operators.upsert import upsert_versions
+from knockwise.operators.upsert import read_current, upsert_versions
 from knockwise.plans.crm import DEFAULT_AFTER, MAP_PREFIXES, walk_scope_daily
 from knockwise.sources.exports import (
     CSV_READ_OPTIONS,
@@ -20,6 +19,7 @@ from knockwise.sources.exports import (
     restore_empty_strings,
     typed_canvass_rows,
 )
+from knockwise.sources.folders import FolderTable
 from knockwise.sources.tables import SCHEMAS
 
 EXPORT_HEADER = ("DWID", "Date Canvassed", "Result")
@@ -73,10 +73,9 @@ def start_contacts_upsert(
     table_path: str,
     checkpoint: str,
     *,
-    buckets: int = 64,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Keep the latest version of each contact id in a bucketed Parquet table.
+    """Keep the latest version of each contact id in a keyed table.
 
     Each micro-batch is merged with :func:`upsert_versions`; a replayed batch
     merges to the same table, so a restart after a failure cannot double or
@@ -84,7 +83,7 @@ def start_contacts_upsert(
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_versions(batch.sparkSession, batch, table_path, buckets=buckets)
+        upsert_versions(batch.sparkSession, batch, table_path, number=batch_id)
 
     writer = contacts.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -124,37 +123,43 @@ def start_walk_counts(
 ) -> StreamingQuery:
     """Keep running walk totals of a contact stream under ``root``.
 
-    Every micro-batch writes its own counts to ``root/deltas/batch_id=<id>``
-    with dynamic partition overwrite, so replaying a batch after a failure
-    rewrites the same folder instead of adding twice.  Late rows simply add
-    to their day.  Read the totals with :func:`walk_counts_table`.
+    Every micro-batch adds its counts to the totals of the batch before it
+    and writes the sums as a new whole table of one row per precinct and day.
+    A batch that is repeated after a failure starts from the same totals, so
+    it cannot add twice.  Late rows simply add to their day.  Read the totals
+    with :func:`walk_counts_table`.
     """
 
-    def write_delta(batch: DataFrame, batch_id: int) -> None:
-        delta = walk_count_deltas(batch, voter_base, precinct_xwalk, crm_codes).withColumn(
-            "batch_id", F.lit(batch_id).cast("long")
-        )
-        (
-            delta.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(f"{root}/deltas")
-        )
+    def add(batch: DataFrame, batch_id: int) -> None:
+        table = FolderTable(batch.sparkSession, root)
+        counts = walk_count_deltas(batch, voter_base, precinct_xwalk, crm_codes)
+        before = table.read(before=batch_id)
+        if before is not None:
+            counts = _added_up(before.unionByName(counts))
+        table.write(counts, "whole", batch_id)
 
-    writer = contacts.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_delta)
+    writer = contacts.writeStream.option("checkpointLocation", checkpoint).foreachBatch(add)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def walk_counts_table(spark: SparkSession, root: str) -> DataFrame:
-    """Running totals per (pctnum, contact_date): the sum of all batch counts."""
-    deltas = spark.read.parquet(f"{root}/deltas")
-    return deltas.groupBy("pctnum", "contact_date").agg(
+def _added_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("pctnum", "contact_date").agg(
         F.sum("attempts").alias("attempts"), F.sum("contacts").alias("contacts")
     )
 
 
+def walk_counts_table(spark: SparkSession, root: str) -> DataFrame:
+    """Running totals per (pctnum, contact_date).  Raises before the first batch."""
+    totals = FolderTable(spark, root).read()
+    if totals is None:
+        raise FileNotFoundError(f"no totals under {root}")
+    return totals
+
+
 HOURLY_LATENESS = dt.timedelta(days=7)
+MEMBER = ("canvassed_by", "hour_start", "contact_id")
+_MEMBERS = "canvassed_by long, hour_start timestamp_ntz, contact_id long, close_at timestamp_ntz, close_day date"
 
 
 def hourly_members(contacts: DataFrame, lateness: dt.timedelta = HOURLY_LATENESS) -> DataFrame:
@@ -173,7 +178,8 @@ def hourly_members(contacts: DataFrame, lateness: dt.timedelta = HOURLY_LATENESS
 
 
 def _hourly_counts(members: DataFrame) -> DataFrame:
-    return members.groupBy("canvassed_by", "hour_start").agg(F.count(F.lit(1)).alias("contacts"))
+    distinct = members.select(*MEMBER).distinct()
+    return distinct.groupBy("canvassed_by", "hour_start").agg(F.count(F.lit(1)).alias("contacts"))
 
 
 def start_canvasser_hourly(
@@ -183,72 +189,62 @@ def start_canvasser_hourly(
     checkpoint: str,
     *,
     lateness: dt.timedelta = HOURLY_LATENESS,
-    buckets: int = 64,
-    retention: dt.timedelta | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Hourly distinct-contact counts per canvasser, emitting each hour once it closes.
 
-    Each micro-batch upserts its counting rows into a members table
-    (distinct canvasser, hour and contact id) and advances the feed clock,
-    the largest sync time seen.  Hours whose close time the clock has
-    passed are counted from the members table and upserted into the output
-    table under ``root``; a late row for an already emitted hour re-emits
-    that hour with its larger count.  Counts only grow, so replays are safe.
-    With ``retention`` set, members of hours closed for longer than that are
-    dropped from the members table whenever their bucket is rewritten, which
-    bounds the state for feeds that arrive in sync order; a qualifying row
-    arriving later than that is then lost.  By default nothing is dropped,
-    so every qualifying row counts whatever its arrival position.
+    Each micro-batch adds its counting rows to a members table (distinct
+    canvasser, hour and contact id), stored by the day an hour closes.  The
+    feed clock is the largest sync time seen.  Hours that the clock has
+    passed since the batch before are counted and emitted, and so are closed
+    hours that the batch adds to; only the closing days of these hours are read.
+    The clock is saved last: a batch that stops anywhere before is repeated
+    from the same clock and emits the same hours.
     """
-    members_path, clock_path, out_path = (f"{root}/members", f"{root}/clock", f"{root}/hourly")
-    keys = ["canvassed_by", "hour_start", "contact_id"]
+    window = ["canvassed_by", "hour_start"]
 
     def step(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        previous = _clock(session, clock_path)
+        members, clocks = FolderTable(session, f"{root}/members", _MEMBERS), FolderTable(session, f"{root}/clock")
+        known = clocks.read(before=batch_id)
+        previous = known.agg(F.max("clock")).first()[0] if known is not None else None
         latest = batch.agg(F.max("modified_at")).first()[0]
-        if latest is not None:
-            session.createDataFrame([(latest,)], "clock timestamp_ntz").write.mode("append").parquet(clock_path)
         clock = max((c for c in (previous, latest) if c is not None), default=None)
-        rows = hourly_members(batch, lateness).select(*keys, "close_at")
-        # Expire only hours that were already closed, and so emitted, before this batch.
-        keep = None
-        if retention is not None and previous is not None:
-            keep = F.col("close_at") >= wall_clock(previous - retention)
-        upsert_versions(session, rows, members_path, key=keys, order="close_at", buckets=buckets, keep=keep)
+        rows = hourly_members(batch, lateness).select(*MEMBER, "close_at").distinct()
+        members.write(rows.withColumn("close_day", F.to_date("close_at")), "part", batch_id, "close_day")
         if clock is None:
             return
-        members = session.read.parquet(members_path).select(*keys, "close_at")
-        closed = members.where(F.col("close_at") <= wall_clock(clock))
-        newly = closed if previous is None else closed.where(F.col("close_at") > wall_clock(previous))
-        window = ["canvassed_by", "hour_start"]
-        due = newly.select(*window).unionByName(
-            closed.join(rows.select(*window).distinct(), window, "left_semi").select(*window)
-        ).distinct()
-        counts = _hourly_counts(members.join(due, window, "left_semi"))
-        upsert_versions(session, counts, out_path, key=window, order="contacts", buckets=buckets)
+        closed = members.read().where(
+            (F.col("close_at") <= wall_clock(clock)) & (F.col("close_day") <= F.to_date(wall_clock(clock)))
+        )
+        changed = rows.where(F.col("close_at") <= wall_clock(clock)).select(F.to_date("close_at").alias("day")).distinct()
+        days = [r["day"] for r in changed.collect()]
+        due = F.col("close_day").isin(days) if days else F.lit(False)
+        if previous is not None:
+            due |= F.col("close_day") >= F.to_date(wall_clock(previous))
+        counts = _hourly_counts(closed.where(due if previous is not None else F.lit(True)))
+        upsert_versions(session, counts, f"{root}/hourly", key=window, order="contacts", number=batch_id)
+        members.fold(lambda stored: stored.distinct(), "close_day")
+        clocks.write(session.createDataFrame([(clock,)], "clock timestamp_ntz"), "whole", batch_id)
 
     writer = contacts.writeStream.option("checkpointLocation", checkpoint).foreachBatch(step)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def _clock(spark: SparkSession, clock_path: str):
-    """Largest sync time recorded so far, or None before the first batch."""
-    try:
-        return spark.read.parquet(clock_path).agg(F.max("clock")).first()[0]
-    except AnalysisException:
-        return None
+def read_canvasser_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """The hours emitted so far, each with its latest count."""
+    return read_current(spark, f"{root}/hourly", key=["canvassed_by", "hour_start"], order="contacts")
 
 
-def close_all_hours(spark: SparkSession, root: str, buckets: int = 64) -> DataFrame:
-    """Emit every hour still open (end of the feed) and return the output table.
+def close_all_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Count every hour, open ones too, as at the end of a feed.
 
-    Hours already expired from the members table keep their emitted count:
-    the upsert only raises counts.
+    The counts are written to a table of their own and returned from there;
+    the stream can go on afterwards.
     """
-    members = spark.read.parquet(f"{root}/members").select("canvassed_by", "hour_start", "contact_id")
-    upsert_versions(spark, _hourly_counts(members), f"{root}/hourly", key=["canvassed_by", "hour_start"],
-                    order="contacts", buckets=buckets)
-    return spark.read.parquet(f"{root}/hourly").select("canvassed_by", "hour_start", "contacts")
+    members, final = FolderTable(spark, f"{root}/members", _MEMBERS).read(), FolderTable(spark, f"{root}/final")
+    if members is None:
+        raise FileNotFoundError(f"no hours under {root}")
+    final.write(_hourly_counts(members), "whole")
+    return final.read()

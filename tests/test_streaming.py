@@ -3,11 +3,14 @@
 import os
 import shutil
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from knockwise.operators.upsert import read_current
+from knockwise.operators.upsert import read_current, upsert_versions
 from knockwise.operators.versions import latest_versions
 from knockwise.sources.exports import write_csv
+from knockwise.sources.folders import FolderTable
 from knockwise.sources.tables import SCHEMAS, read_table
 from knockwise.streaming import jobs as streams
 from tests.frames import D, TS, frame
@@ -54,10 +57,10 @@ def test_contacts_upsert_stream_equals_latest(spark, data_dir, tmp_path):
         shutil.copy(src / name, landing / f"{i:02d}-{name}")
         if i == 0:
             stream = streams.contact_stream(spark, str(landing), max_files_per_trigger=1)
-            streams.start_contacts_upsert(spark, stream, table_path, checkpoint, buckets=8).awaitTermination()
+            streams.start_contacts_upsert(spark, stream, table_path, checkpoint).awaitTermination()
     stream = streams.contact_stream(spark, str(landing), max_files_per_trigger=1)
-    streams.start_contacts_upsert(spark, stream, table_path, checkpoint, buckets=8).awaitTermination()
-    got = read_current(spark, table_path, SCHEMAS["contacts"].names)
+    streams.start_contacts_upsert(spark, stream, table_path, checkpoint).awaitTermination()
+    got = read_current(spark, table_path)
     assert got.exceptAll(latest_versions(contacts)).count() == 0
     assert latest_versions(contacts).exceptAll(got).count() == 0
 
@@ -80,8 +83,8 @@ def test_hourly_counts_apply_lateness_rule(spark, tmp_path):
         _drop_files(staged, str(landing), f"{i:02d}", ".parquet")
     root, checkpoint = str(tmp_path / "state"), str(tmp_path / "progress")
     stream = streams.contact_stream(spark, str(landing), max_files_per_trigger=1)
-    streams.start_canvasser_hourly(spark, stream, root, checkpoint, buckets=4).awaitTermination()
-    got = sorted(map(tuple, streams.close_all_hours(spark, root, buckets=4).collect()))
+    streams.start_canvasser_hourly(spark, stream, root, checkpoint).awaitTermination()
+    got = sorted(map(tuple, streams.close_all_hours(spark, root).collect()))
     # Contact 1 counts once over two versions; contact 3 synced one second too late.
     assert got == [(7, TS("2025-03-01 10:00:00"), 2), (8, TS("2025-03-09 09:00:00"), 1)]
 
@@ -103,3 +106,68 @@ def test_walk_counts_stream_equals_batch(spark, small_dir, tmp_path):
     got = streams.walk_counts_table(spark, root)
     want = crm.walk_totals_daily(contacts, base, xwalk, codes).drop("doors")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def _in_batches(spark, monkeypatch, tmp_path, parts, start, fail_at=None):
+    """Run a stream over parts landing one after the other; one write may crash before it starts."""
+    landing = tmp_path / "landing"
+    landing.mkdir(exist_ok=True)
+    for i, part in enumerate(parts):
+        staged = str(tmp_path / f"staged-{i}")
+        frame(spark, "contacts", part).coalesce(1).write.parquet(staged)
+        _drop_files(staged, str(landing), f"{i:02d}", ".parquet")
+    writes, whole = [], FolderTable.write
+
+    def write(self, *args, **kwargs):
+        writes.append(self.path)
+        if len(writes) - 1 == fail_at:
+            raise RuntimeError("crash made up for the test")
+        whole(self, *args, **kwargs)
+
+    monkeypatch.setattr(FolderTable, "write", write)
+
+    def run():
+        start(streams.contact_stream(spark, str(landing), max_files_per_trigger=1)).awaitTermination()
+
+    if fail_at is not None:
+        with pytest.raises(StreamingQueryException):
+            run()
+    run()
+    return len(writes)
+
+
+def test_a_crash_between_any_two_writes_loses_no_hour(spark, monkeypatch, tmp_path):
+    # Invented contacts: the second batch closes the hour of the first.
+    parts = [
+        [(1, 10, TS("2025-03-01 10:15:00"), 1, 1, 7, TS("2025-03-01 10:20:00"))],
+        [(2, 11, TS("2025-03-20 09:00:00"), 1, 1, 7, TS("2025-03-20 09:30:00"))],
+    ]
+    fail_at, total = None, 1
+    while fail_at is None or fail_at < total:
+        run = tmp_path / f"run-{fail_at}"
+        run.mkdir()
+        root = str(run / "state")
+        writes = _in_batches(
+            spark, monkeypatch, run, parts,
+            lambda s: streams.start_canvasser_hourly(spark, s, root, str(run / "progress")), fail_at,
+        )
+        monkeypatch.undo()
+        total = writes if fail_at is None else total
+        got = [tuple(r) for r in streams.read_canvasser_hourly(spark, root).collect()]
+        assert got == [(7, TS("2025-03-01 10:00:00"), 1)], fail_at
+        fail_at = 0 if fail_at is None else fail_at + 1
+
+
+def test_a_halted_merge_loses_no_contact(spark, monkeypatch, tmp_path):
+    rows = [(i, 10, TS("2025-03-01 10:15:00"), 1, 1, 7, TS("2025-03-01 10:20:00")) for i in range(5)]
+    later = [(i, 10, TS("2025-03-01 10:15:00"), 1, 2, 7, TS("2025-03-02 10:20:00")) for i in range(3, 8)]
+    path = str(tmp_path / "current")
+    upsert_versions(spark, frame(spark, "contacts", rows), path)
+    os.makedirs(os.path.join(path, "part-000000000001-halted"))  # a write that never finished
+    assert read_current(spark, path).count() == 5
+    monkeypatch.setattr("knockwise.sources.folders.FOLD_AFTER", 2)
+    for _ in range(3):
+        upsert_versions(spark, frame(spark, "contacts", later), path)
+    got = {r.contact_id: r.result_id for r in read_current(spark, path).collect()}
+    assert got == {0: 1, 1: 1, 2: 1, 3: 2, 4: 2, 5: 2, 6: 2, 7: 2}
+    assert len(FolderTable(spark, path).current()) < 4

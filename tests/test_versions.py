@@ -28,9 +28,9 @@ def test_latest_versions_copies_whole_row(spark):
 def test_upsert_in_any_batches_equals_latest(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="upsert-"), "current")
     contacts = frame(spark, "contacts", ROWS)
-    upsert_versions(spark, frame(spark, "contacts", ROWS[3:]), path, buckets=4)
-    upsert_versions(spark, frame(spark, "contacts", ROWS[:3]), path, buckets=4)
-    upsert_versions(spark, frame(spark, "contacts", ROWS[:3]), path, buckets=4)
-    got = read_current(spark, path, SCHEMAS["contacts"].names)
+    upsert_versions(spark, frame(spark, "contacts", ROWS[3:]), path)
+    upsert_versions(spark, frame(spark, "contacts", ROWS[:3]), path)
+    upsert_versions(spark, frame(spark, "contacts", ROWS[:3]), path)
+    got = read_current(spark, path)
     want = latest_versions(contacts)
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
