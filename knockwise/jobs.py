@@ -274,7 +274,7 @@ def notes_search(spark: SparkSession, folder: str) -> DataFrame:
 # Checks ---------------------------------------------------------------------
 
 def check_required_columns(spark: SparkSession, folder: str) -> DataFrame:
-    return checks.check_required_columns(Tables(spark, folder).canvass_results)
+    return checks.check_required_columns(Tables(spark, folder).as_stored("canvass_results"))
 
 
 def check_join_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -304,7 +304,7 @@ def check_code_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return checks.check_duplicate_rows({name: t[name] for name in ALL_TABLES})
+    return checks.check_duplicate_rows({name: t.as_stored(name) for name in ALL_TABLES})
 
 
 def check_late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
@@ -317,7 +317,7 @@ def check_multistate_registrations(spark: SparkSession, folder: str) -> DataFram
 
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return checks.column_profile({name: t[name] for name in ALL_TABLES})
+    return checks.column_profile({name: t.as_stored(name) for name in ALL_TABLES})
 
 
 def check_survey_without_conversation(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from knockwise.operators.dimensions import CRM_CODES, CONTACT_TYPE, RESULT, VOTERFILE_CODES, crosswalk, small
@@ -18,6 +18,19 @@ from knockwise.operators.dimensions import CRM_CODES, CONTACT_TYPE, RESULT, VOTE
 REQUIRED_CANVASS_COLUMNS = ("person_id", "contact_date", "result")
 
 
+# Longer texts are compared by their SHA-256 digest, which spares the shuffle.
+_LONGEST_VALUE = 64
+
+
+def _compact(value: Column) -> Column:
+    return F.when(F.length(value) > _LONGEST_VALUE, F.sha2(value, 256)).otherwise(value)
+
+
+def _loose(value: Column | str) -> Column:
+    """Lower case, without white space at either end."""
+    return F.lower(F.regexp_replace(value, r"^\s+|\s+$", ""))
+
+
 def check_required_columns(df: DataFrame, columns: Sequence[str] = REQUIRED_CANVASS_COLUMNS) -> DataFrame:
     """Presence (case-insensitive) and NULL count of each required column.
 
@@ -117,12 +130,12 @@ def check_result_values(canvass_results: DataFrame, crm_codes: DataFrame) -> Dat
     """Each canvass result label, its row count and whether the dictionary knows it."""
     names = crm_codes.where(F.col("code_type") == RESULT).select("code_name").distinct()
     exact = names.select(F.col("code_name").alias("result"), F.lit(True).alias("__exact"))
-    loose = names.select(F.lower(F.trim("code_name")).alias("__loose_key")).distinct().withColumn(
+    loose = names.select(_loose("code_name").alias("__loose_key")).distinct().withColumn(
         "__loose", F.lit(True)
     )
     counts = canvass_results.groupBy("result").agg(F.count(F.lit(1)).alias("row_count"))
     out = counts.join(small(exact, source=crm_codes), "result", "left").join(
-        small(loose, source=crm_codes), F.lower(F.trim(counts["result"])) == F.col("__loose_key"), "left"
+        small(loose, source=crm_codes), _loose(counts["result"]) == F.col("__loose_key"), "left"
     )
     known = F.coalesce(F.col("__exact"), F.lit(False))
     return out.select(
@@ -150,7 +163,8 @@ def check_duplicate_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Total, distinct and repeated rows per table; NULLs compare equal."""
     parts = []
     for name, df in tables.items():
-        counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+        compact = df.select(*(_compact(F.col(c)).alias(c) if kind == "string" else c for c, kind in df.dtypes))
+        counted = compact.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
         parts.append(
             counted.agg(
                 F.coalesce(F.sum("__n"), F.lit(0)).cast("long").alias("total_rows"),
@@ -212,7 +226,7 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
                             F.struct(
                                 F.lit(name).alias("table_name"),
                                 F.lit(c).alias("column_name"),
-                                F.col(c).cast("string").alias("value"),
+                                _compact(F.col(c).cast("string")).alias("value"),
                             )
                             for c in df.columns
                         ]

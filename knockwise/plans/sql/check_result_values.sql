@@ -5,5 +5,5 @@ SELECT c.result, c.row_count,
        coalesce(EXISTS (SELECT 1 FROM names n WHERE n.code_name = c.result), false) AS known,
        c.result IS NOT NULL
          AND NOT EXISTS (SELECT 1 FROM names n WHERE n.code_name = c.result)
-         AND EXISTS (SELECT 1 FROM names n WHERE lower(trim(n.code_name)) = lower(trim(c.result))) AS near_known
+         AND EXISTS (SELECT 1 FROM names n WHERE lower(regexp_replace(n.code_name, '^\s+|\s+$', '', 'g')) = lower(regexp_replace(c.result, '^\s+|\s+$', '', 'g'))) AS near_known
 FROM counts c

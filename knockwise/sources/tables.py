@@ -89,5 +89,9 @@ class Tables:
             return read_table(self.spark, self.folder, name)
         raise AttributeError(name)
 
+    def as_stored(self, name: str) -> DataFrame:
+        """The table with the columns its files really have, for checks of the files."""
+        return self.spark.read.parquet(table_path(self.folder, name))
+
     def __getitem__(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
