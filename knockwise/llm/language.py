@@ -128,17 +128,19 @@ def train(
     epochs: int = 6,
     rate: float = 1.0,
 ) -> LanguageModel:
-    """Fit a model on about ``per_language`` documents of each of the commonest languages.
+    """Fit a model on about ``per_language`` different texts of each of the commonest languages.
 
-    The sample is the documents whose text hashes below the share this takes.  Rows without a
-    language or text are ignored; without any others the model knows no
+    The sample is the texts whose hashes are below the share this takes.  Rows without a
+    language or letters are ignored; without any others the model knows no
     language and answers ``und``.
     """
     text, lang = F.col(f"`{text_col}`"), F.col(f"`{lang_col}`")
-    rows = labelled.where(text.isNotNull() & lang.isNotNull()).select(
+    rows = labelled.where(text.rlike(r"\p{L}") & lang.isNotNull()).select(
         text.alias("text"), lang.alias("lang"), F.pmod(F.xxhash64(text), F.lit(1 << 52)).alias("order")
     )
-    sizes = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most_languages).collect()
+    # Copies of a text count once, as they do in the sample.
+    texts = rows.select("lang", "order").distinct()
+    sizes = texts.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most_languages).collect()
     if not sizes:
         return LanguageModel([], np.zeros((0, 0), np.float32), 1.0)
     languages = sorted(r["lang"] for r in sizes)

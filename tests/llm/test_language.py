@@ -29,6 +29,16 @@ def test_clean_documents_stay_and_foreign_ones_go(spark, docs, rows):
     assert np.mean([r[0] in ids for r in clean]) > 0.98
 
 
+def test_copies_leave_the_sample_whole(spark):
+    """Invented texts; nearly all German rows are copies of one."""
+    rng = random.Random(5)
+    german = [prose(rng, "de", 20) for _ in range(60)]
+    rows = [(german[0], "de")] * 30_000 + [(t, "de") for t in german] + [(prose(rng, "en", 20), "en") for _ in range(60)]
+    model = language.train(spark.createDataFrame(rows, "text string, lang string"), per_language=50)
+    found = [model.predict(prose(rng, "de", 20)) for _ in range(50)]
+    assert np.mean([lang == "de" and accepted for lang, _, accepted in found]) > 0.95
+
+
 def test_long_texts_are_read_whole(monkeypatch):
     text = prose(random.Random(2), "de", 400) + " Ünïcode x 12 y"
     whole = np.sort(np.concatenate(list(language.subwords(text))))
