@@ -6,8 +6,9 @@ linear softmax over that average gives the language.  Embeddings and softmax
 are trained by stochastic gradient descent on a bounded sample of labelled
 documents and short passages of them.
 
-Since averaging and softmax weights are both linear, the trained model folds
-into one table of scores per bucket and language.  Subwords that training never saw
+Since averaging and softmax weights are both linear, a model of few languages
+folds into one table of scores per bucket and language; one of many keeps the
+two apart, so that its size hardly grows with them.  Subwords that training never saw
 score zero, so text in an unknown language gets a flat distribution.  A
 temperature fitted on documents that training left out turns scores into
 probabilities, and a text is rejected if its best one is below one half.
@@ -23,10 +24,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from knockwise.llm.common import save
+
 BUCKET_BITS = 17
 UNKNOWN = "und"
 _LONGEST = 4
 _CHARS_AT_ONCE = 1 << 18
+_SCORES_AT_ONCE = 1 << 22
 _PASSAGE_WORDS = (1, 2, 4, 8)
 _letters: np.ndarray | None = None
 
@@ -71,23 +75,24 @@ def subwords(text: str | None) -> Iterator[np.ndarray]:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Languages, and a score for each by subword bucket."""
+    """Languages, a row of numbers by subword bucket, and the scores that each number gives them."""
 
     languages: list[str]
-    scores: np.ndarray
+    table: np.ndarray
+    weights: np.ndarray
     temperature: float
     least: float = 0.5
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """Language, its probability, and whether the text is accepted."""
-        total, n = np.zeros(len(self.languages)), 0
+        total, n = np.zeros(self.table.shape[1]), 0
         if self.languages:
             for ids in subwords(text):
-                total += np.ones(len(ids), np.float32) @ self.scores.take(ids, axis=0, mode="clip")
+                total += np.ones(len(ids), np.float32) @ self.table.take(ids, axis=0, mode="clip")
                 n += len(ids)
         if not n:
             return UNKNOWN, 0.0, False
-        chances = _softmax(total[None] / n * self.temperature)[0]
+        chances = _softmax((total / n @ self.weights)[None] * self.temperature)[0]
         best = int(chances.argmax())
         return self.languages[best], float(chances[best]), bool(chances[best] >= self.least)
 
@@ -123,13 +128,14 @@ def train(
     text_col: str = "text",
     lang_col: str = "lang",
     per_language: int = 400,
-    most_languages: int = 200,
+    sample_texts: int = 80_000,
     dims: int = 16,
     epochs: int = 6,
     rate: float = 1.0,
 ) -> LanguageModel:
-    """Fit a model on about ``per_language`` different texts of each of the commonest languages.
+    """Fit a model on about ``per_language`` different texts of every language.
 
+    If that makes more than ``sample_texts``, each language gets fewer, but at least one.
     The sample is the texts whose hashes are below the share this takes.  Rows without a
     language or letters are ignored; without any others the model knows no
     language and answers ``und``.
@@ -140,33 +146,38 @@ def train(
     )
     # Copies of a text count once, as they do in the sample.
     texts = rows.select("lang", "order").distinct()
-    sizes = texts.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most_languages).collect()
-    if not sizes:
-        return LanguageModel([], np.zeros((0, 0), np.float32), 1.0)
-    languages = sorted(r["lang"] for r in sizes)
-    chosen = F.lit(False)
-    for r in sizes:
-        chosen |= (F.col("lang") == r["lang"]) & (F.col("order") < int(per_language / r["count"] * (1 << 52)))
+    sizes = save(texts.groupBy("lang").agg(F.count(F.lit(1)).alias("texts"), F.min("order").alias("first")))
+    languages = sorted(r["lang"] for r in sizes.select("lang").collect())
+    if not languages:
+        return _knows_nothing()
+    share = min(per_language, sample_texts / len(languages)) / F.col("texts")
+    last = F.greatest("first", (F.least(share, F.lit(1.0)) * (1 << 52)).cast("long"))
     found = (
-        rows.where(chosen)
+        rows.join(F.broadcast(sizes.select("lang", last.alias("last"))), "lang")
+        .where("order <= last")
+        .select("text", "lang", "order")
         .dropDuplicates(["lang", "order"])
         .mapInPandas(_samples, "lang string, order long, ids array<int>, shares array<float>")
         .toPandas()
         .sort_values(["order", "lang"], kind="stable", ignore_index=True)
     )
     if not len(found):
-        return LanguageModel([], np.zeros((0, 0), np.float32), 1.0)
+        return _knows_nothing()
     target = np.searchsorted(languages, found["lang"])
-    held = (found["order"] % 5 == 0).to_numpy()
-    if held.all() or not held.any():
-        held = np.zeros(len(found), bool)
-    scores = _descend(found, target, np.flatnonzero(~held), len(languages), dims, epochs, rate)
+    # The first text of a language is never left out, so each one is learned.
+    first = found.groupby("lang")["order"].transform("min")
+    held = ((found["order"] % 5 == 0) & (found["order"] != first)).to_numpy()
+    table, weights = _descend(found, target, np.flatnonzero(~held), len(languages), dims, epochs, rate)
     check = np.flatnonzero(held) if held.any() else np.arange(len(found))
-    raw = np.array([found["shares"][i] @ scores[found["ids"][i]] for i in check])
-    return LanguageModel(languages, scores, _temperature(raw, target[check]))
+    hidden = np.array([found["shares"][i] @ table[found["ids"][i]] for i in check])
+    return LanguageModel(languages, table, weights, _temperature(hidden, weights, target[check]))
+
+
+def _knows_nothing() -> LanguageModel:
+    return LanguageModel([], np.zeros((0, 0), np.float32), np.zeros((0, 0), np.float32), 1.0)
 
 
-def _descend(found, target, rows, n_languages, dims, epochs, rate) -> np.ndarray:
+def _descend(found, target, rows, n_languages, dims, epochs, rate) -> tuple[np.ndarray, np.ndarray]:
     known = np.unique(np.concatenate([found["ids"][i] for i in rows]))
     ids = {i: np.searchsorted(known, found["ids"][i]) for i in rows}
     shares = {i: np.asarray(found["shares"][i], np.float32) for i in rows}
@@ -185,15 +196,20 @@ def _descend(found, target, rows, n_languages, dims, epochs, rate) -> np.ndarray
             back = weights @ error
             weights -= pace * np.outer(hidden, error)
             embeddings[ids[i]] -= (pace * share)[:, None] * back
-    scores = np.zeros((1 << BUCKET_BITS, n_languages), np.float32)
-    scores[known] = embeddings @ weights
-    return scores
+    if n_languages <= dims:
+        embeddings, weights = embeddings @ weights, np.eye(n_languages, dtype=np.float32)
+    table = np.zeros((1 << BUCKET_BITS, embeddings.shape[1]), np.float32)
+    table[known] = embeddings
+    return table, weights
 
 
-def _temperature(raw: np.ndarray, target: np.ndarray) -> float:
+def _temperature(hidden: np.ndarray, weights: np.ndarray, target: np.ndarray) -> float:
     """The factor from 0.1 to 10 under which the left-out documents are likeliest."""
     factors = np.geomspace(0.1, 10, 41)
-    losses = [-np.log(_softmax(raw * f)[np.arange(len(raw)), target] + 1e-12).mean() for f in factors]
+    losses, rows = np.zeros(len(factors)), max(1, _SCORES_AT_ONCE // weights.shape[1])
+    for at in range(0, len(hidden), rows):
+        raw, right = hidden[at : at + rows] @ weights, target[at : at + rows]
+        losses -= [np.log(_softmax(raw * f)[np.arange(len(raw)), right] + 1e-12).sum() for f in factors]
     return float(factors[int(np.argmin(losses))])
 
 

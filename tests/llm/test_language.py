@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 
 from knockwise.llm import language, queries
 from tests.llm.conftest import SYLLABLES, prose
@@ -39,6 +40,22 @@ def test_copies_leave_the_sample_whole(spark):
     assert np.mean([lang == "de" and accepted for lang, _, accepted in found]) > 0.95
 
 
+@pytest.mark.parametrize("sample_texts", [80_000, 2300])
+def test_every_language_is_learned(spark, sample_texts):
+    """Many invented languages, each of a few syllables."""
+    rng = random.Random(6)
+    syllables = {f"x{i:03}": ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=3)) for _ in range(8)] for i in range(230)}
+
+    def text(lang):
+        return " ".join("".join(rng.choices(syllables[lang], k=2)) for _ in range(30))
+
+    rows = [(text(lang), lang) for lang in syllables for _ in range(20)]
+    model = language.train(spark.createDataFrame(rows, "text string, lang string"), sample_texts=sample_texts)
+    assert model.languages == sorted(syllables)
+    found = [(lang, model.predict(text(lang))) for lang in syllables for _ in range(3)]
+    assert np.mean([lang == f[0] and f[2] for lang, f in found]) > 0.95
+
+
 def test_long_texts_are_read_whole(monkeypatch):
     text = prose(random.Random(2), "de", 400) + " Ünïcode x 12 y"
     whole = np.sort(np.concatenate(list(language.subwords(text))))
