@@ -31,13 +31,34 @@ _ASSIGN_HINTS = ("passw", "secret", "token", "apikey", "api_key")
 _LONG_RUN = re.compile(r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{20,}+")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]+")
-_PRIVATE_KEY = re.compile(r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----[A-Za-z0-9+/=\s]*+")
+# What stands between the lines of a key: line breaks, also escaped ones, the
+# quotes and operators that join string literals, and marks of comments or quotations.
+_KEY_BREAK = r"""(?:\\+(?:u000[ad]|[nrt])?+|["'`][\s+.,&\\]*+["'`]|[\s"'`>#*|.,;])"""
+_PRIVATE_KEY = re.compile(
+    rf"""-----BEGIN\x20[A-Z\x20]{{0,40}}PRIVATE\x20KEY-----
+    (?:{_KEY_BREAK}*+[A-Za-z]++(?:-[A-Za-z]++)++:\x20*+(?:(?!-----)[^\s\\"'`])++)*+  # headers, as in encrypted keys
+    (?:(?P<whole>(?:{_KEY_BREAK}|[A-Za-z0-9+/=])*+)-----END\x20[A-Z\x20]{{0,40}}PRIVATE\x20KEY-----
+    |(?P<cut>(?:\\+[nrt]|[A-Za-z0-9+/=\s])*+))""",
+    re.VERBOSE,
+)
+_BETWEEN_KEY_LINES = re.compile(_KEY_BREAK)
+# Keys of one type and length start alike, for up to 88 characters.
+_TELLING_KEY_PART = 128
 _FINDING = "array<struct<start:int,end:int,kind:int,value:long>>"
 
 
-def find_candidates(text: str | None) -> list[tuple[int, int, int, int]]:
-    """Start, end, number of the kind and hash of the value of every finding, in order."""
-    found: list[tuple[int, int, int, str]] = []
+def _key_body(found: re.Match) -> str | None:
+    """The key without headers and line breaks; None if too little of it is there to know it by."""
+    body = _BETWEEN_KEY_LINES.sub("", found["whole"] or found["cut"] or "")
+    return body if body and (found["whole"] or len(body) >= _TELLING_KEY_PART) else None
+
+
+def find_candidates(text: str | None) -> list[tuple[int, int, int, int | None]]:
+    """Start, end, number of the kind and hash of the value of every finding, in order.
+
+    A private key of which the text holds too little has no hash.
+    """
+    found: list[tuple[int, int, int, str | None]] = []
     if not text:
         return []
     lowered = text.lower()
@@ -48,14 +69,16 @@ def find_candidates(text: str | None) -> list[tuple[int, int, int, int]]:
         found += [(*m.span(), 1, m[0]) for m in _ACCESS.finditer(text, a, b) if len(m[0]) >= 20]
         found += [(*m.span(), 2, m[0]) for m in _HEX.finditer(text, a, b) if len(m[0]) >= 24]
     if "PRIVATE KEY-----" in text:
-        found += [(*m.span(), 4, m[0]) for m in _PRIVATE_KEY.finditer(text)]
+        found += [(*m.span(), 4, _key_body(m)) for m in _PRIVATE_KEY.finditer(text)]
     found.sort(key=lambda f: f[:3])
     covered = [f[:2] for f in found]
     for a, b in runs:
         if _looks_random(text[a:b]) and not any(a < end and start < b for start, end in covered):
             found.append((a, b, 3, text[a:b]))
     found.sort(key=lambda f: f[:3])
-    return [(a, b, kind, xxhash.xxh64_intdigest(value) - (1 << 63)) for a, b, kind, value in found]
+    return [
+        (a, b, kind, None if value is None else xxhash.xxh64_intdigest(value) - (1 << 63)) for a, b, kind, value in found
+    ]
 
 
 def _looks_random(value: str) -> bool:
@@ -77,7 +100,8 @@ def find_secrets(
     A finding has ``start`` and ``end`` (code points, end exclusive),
     ``kind``, the numbers of ``owners`` and ``repositories`` that hold its
     value, and ``live``: fewer than ``example_owners`` owners do.  Findings of
-    the wider patterns are listed only if one owner holds the value.  A NULL
+    the wider patterns are listed only if one owner holds the value.  A private
+    key of which the text holds too little to compare counts as held once.  A NULL
     owner or repository counts as one; a NULL text has no findings.
     """
 
@@ -99,6 +123,7 @@ def find_secrets(
     hits = scanned.where(F.size("found") > 0)
     owned = (
         hits.select("owner", "repository", F.explode("found.value").alias("value"))
+        .where("value IS NOT NULL")
         .groupBy("value", "owner", "repository")
         .agg(F.lit(1).alias("one"))
         .groupBy("value", "owner")
