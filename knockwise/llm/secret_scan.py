@@ -1,13 +1,13 @@
 """Secrets in texts, told apart from examples by corpus-wide ownership.
 
 Three patterns find assignments of passwords and tokens, cloud access keys and
-long hexadecimal strings.  These findings always count.  Two wider patterns
-find random-looking strings and private keys, most of which may be harmless.
+long hexadecimal strings.  Two wider patterns find random-looking strings and
+private keys, most of which may be harmless.
 
 The values of all findings are hashed and counted over the whole corpus by the
 repositories and owners that hold them.  A value that several owners share
-has been copied from documentation or a sample.  One that a single owner
-holds looks live, and only then is a finding of the wider patterns reported.
+has been copied from documentation or a sample; one that few hold looks live.
+Every finding is listed, and marked as live or not.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from knockwise.llm.common import broadcast_if_small, save
 
-# The first three always count; findings that start together come in this order.
+# The last two are the wider ones; findings that start together come in this order.
 KINDS = ("assign", "access", "hex", "random", "private_key")
 _ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE
@@ -99,8 +99,7 @@ def find_secrets(
 
     A finding has ``start`` and ``end`` (code points, end exclusive),
     ``kind``, the numbers of ``owners`` and ``repositories`` that hold its
-    value, and ``live``: fewer than ``example_owners`` owners do.  Findings of
-    the wider patterns are listed only if one owner holds the value.  A private
+    value, and ``live``: fewer than ``example_owners`` owners do.  A private
     key of which the text holds too little to compare counts as held once.  A NULL
     owner or repository counts as one; a NULL text has no findings.
     """
@@ -141,7 +140,6 @@ def find_secrets(
         .join(shared, "value", "left")
         .withColumn("owners", F.coalesce("owners", one))
         .withColumn("repositories", F.coalesce("repositories", one))
-        .where((F.col("kind") < 3) | (F.col("owners") == 1))
         .groupBy("row_key")
         .agg(F.sort_array(F.collect_list(F.struct("start", "kind", "end", "owners", "repositories"))).alias("findings"))
     )
