@@ -138,21 +138,30 @@ def _quarters(g: np.ndarray, h: np.ndarray, slack: float) -> tuple[float, np.nda
 
 
 def boost(
-    figures: np.ndarray, good: np.ndarray, *, bins: int = 32, rounds: int = 200, pairs: int = 6, rate: float = 0.1, slack: float = 1.0
+    figures: np.ndarray,
+    good: np.ndarray,
+    weight: np.ndarray | None = None,
+    *,
+    bins: int = 32,
+    rounds: int = 200,
+    pairs: int = 6,
+    rate: float = 0.1,
+    slack: float = 1.0,
 ) -> QualityModel:
-    """Fit the tables to rows of figures and their 0/1 labels."""
+    """Fit the tables to rows of figures and their 0/1 labels; a row counts ``weight`` times."""
+    weight = np.ones(len(good)) if weight is None else weight
     width = figures.shape[1]
     edges = [np.unique(np.quantile(figures[:, i], np.linspace(0, 1, bins + 1)[1:-1])) if len(figures) else np.zeros(0) for i in range(width)]
     binned = [np.searchsorted(e, figures[:, i], side="right") for i, e in enumerate(edges)]
     sizes = [len(e) + 1 for e in edges]
-    share = (good.sum() + 1) / (len(good) + 2)
+    share = ((weight * good).sum() + 1) / (weight.sum() + 2)
     start = float(np.log(share / (1 - share)))
     single = [np.zeros(s) for s in sizes]
     total = np.full(len(good), start)
 
     def pull():
         chance = 1 / (1 + np.exp(-total))
-        return good - chance, chance * (1 - chance)
+        return weight * (good - chance), weight * chance * (1 - chance)
 
     for _ in range(rounds):
         for i in range(width):
@@ -190,20 +199,24 @@ def add_figures(docs: DataFrame, *, text_col: str = "text") -> DataFrame:
 def train(labelled: DataFrame, *, sample_rows: int = 20_000) -> QualityModel:
     """Fit a model on about ``sample_rows`` rows of ``figures`` and ``good`` (0 or 1).
 
-    The sample is the rows whose figures hash below the share this takes.  Without any rows the
-    model scores every text 0.5.
+    Equal rows are one row with a weight.  The sample is the rows whose figures hash below the
+    share this takes, times their number.  A row with so many copies that it is sure to be drawn
+    weighs as many as the share leaves of them, so it counts as much as among all rows.  Without
+    any rows the model scores every text 0.5.
     """
     known = labelled.where("figures IS NOT NULL AND good IS NOT NULL")
-    share = sample_rows / max(1, known.count())
+    share = min(1.0, sample_rows / max(1, known.count()))
     order = F.pmod(F.xxhash64("figures"), F.lit(1 << 52))
     rows = (
-        known.where(order < int(min(1.0, share) * (1 << 52)))
-        .select("figures", F.col("good").cast("double").alias("good"))
+        known.groupBy("figures", F.col("good").cast("double").alias("good"))
+        .agg((F.count(F.lit(1)) * share).alias("expected"))
+        .where(order < F.least("expected", F.lit(1.0)) * (1 << 52))
+        .select("figures", "good", F.greatest("expected", F.lit(1.0)).alias("weight"))
         .toPandas()
         .sort_values("figures", key=lambda c: c.map(tuple), kind="stable", ignore_index=True)
     )
     figures = np.array(rows["figures"].tolist(), float).reshape(-1, len(FEATURES))
-    return boost(figures, rows["good"].to_numpy(float))
+    return boost(figures, rows["good"].to_numpy(float), rows["weight"].to_numpy(float))
 
 
 def add_scores(described: DataFrame, model: QualityModel) -> DataFrame:

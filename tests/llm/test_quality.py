@@ -5,6 +5,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from knockwise.llm import quality, queries
 from tests.llm.conftest import prose
@@ -49,5 +50,19 @@ def test_interactions_are_learned():
     assert ((model.score(figures[2000:]) > 0.5) == good[2000:]).mean() > 0.93
 
 
+def test_copies_weigh_in_the_sample_without_filling_it(spark, monkeypatch):
+    """A third of the rows are copies of one, whatever its figures hash to."""
+    drawn = []
+    monkeypatch.setattr(quality, "boost", lambda *columns: drawn.append(columns))
+    for hot in range(6):
+        ids = spark.range(30_000).withColumn("n", F.when(F.col("id") % 3 == 0, -1.0 - hot).otherwise(F.col("id")))
+        figures = F.array_repeat(F.col("n").cast("double"), len(quality.FEATURES)).alias("figures")
+        quality.train(ids.select(figures, (F.col("n") < 0).cast("int").alias("good")), sample_rows=900)
+        rows, good, weight = drawn.pop()
+        assert 500 < len(rows) < 700
+        assert weight[rows[:, 0] < 0].tolist() == [pytest.approx(300)]
+        assert good.sum() == 1 and (weight[good == 0] == 1).all()
+
+
 def test_nothing_to_learn_from(spark, empty_folder):
     assert queries.score_quality(spark, empty_folder).count() == 0
