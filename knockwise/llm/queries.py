@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from knockwise.llm import chat, exact_dedup, language, mixing, packing, quality, secret_scan, sharding, simhash, vectors
+from knockwise.llm import chat, exact_dedup, language, mixing, packing, quality, secret_scan, sharding, simhash, toxicity, vectors
 from knockwise.llm.common import read_table, save, text_or_empty
 
 ACCEPTED_QUALITY = 0.3
+ACCEPTED_TOXICITY = 0.7
 
 
 def _fold(folds: int) -> Column:
@@ -158,3 +159,16 @@ def link_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Number of near-duplicates and group of every embedding."""
     found = vectors.near_duplicates(read_table(spark, folder, "embeddings"), least=0.9)
     return found.withColumnRenamed("id", "vec_id")
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, from a model that never saw the held-out third's labels."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    model = toxicity.train(docs, read_table(spark, folder, "labels").where(_fold(3) != 1))
+    return toxicity.judge(docs, model).withColumnRenamed("id", "doc_id").select(
+        "doc_id",
+        (_fold(3) == 1).alias("held_out"),
+        "score",
+        (F.col("score") >= ACCEPTED_TOXICITY).cast("int").alias("predicted"),
+        "sentences",
+    )

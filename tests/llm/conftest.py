@@ -72,6 +72,6 @@ def folder(docs, tmp_path_factory):
 def empty_folder(docs, tmp_path_factory):
     path = tmp_path_factory.mktemp("empty")
     docs.limit(0).write.parquet(f"{path}/documents.parquet")
-    docs.sparkSession.createDataFrame([], "doc_id long, quality int").write.parquet(f"{path}/labels.parquet")
+    docs.sparkSession.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{path}/labels.parquet")
     docs.sparkSession.createDataFrame([], "vec_id long, embedding array<float>").write.parquet(f"{path}/embeddings.parquet")
     return str(path)
