@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from knockwise.session import checkpoint_root
+from knockwise.session import checkpoint_root, shared_dir
 
 # A word is a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -26,6 +26,13 @@ def save(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def save_table(df: DataFrame) -> DataFrame:
+    """Like :func:`save`, but compressed by columns: for wide rows that are read more than once."""
+    path = shared_dir(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def broadcast_if_small(saved: DataFrame) -> DataFrame:
     """A saved table of narrow rows, marked for broadcast if it has few of them."""
     return F.broadcast(saved) if saved.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else saved

@@ -7,11 +7,13 @@ Every function takes a session and a table folder.  ``documents`` has
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from knockwise.llm import chat, exact_dedup, language, mixing, packing, quality, secret_scan, sharding, simhash, toxicity, vectors
+from knockwise.llm import chat, exact_dedup, language, mixing, packing, quality, secret_scan, sharding, simhash, token_alignment, toxicity, vectors
 from knockwise.llm.common import read_table, save, text_or_empty
 
 ACCEPTED_QUALITY = 0.3
@@ -172,3 +174,31 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("score") >= ACCEPTED_TOXICITY).cast("int").alias("predicted"),
         "sentences",
     )
+
+
+def align_tokenizers(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level BPE and of a sentencepiece model correspond in every document.
+
+    ``tokenizer_dir`` holds both tokenizers' files and defaults to the
+    environment variable ``TOKENIZER_DIR``.
+    """
+    where = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    pair = token_alignment.read_tokenizers(spark, f"{where}/byte_bpe_50k.json", f"{where}/piece_bpe_32k.model")
+    aligned = token_alignment.align(read_table(spark, folder, "documents"), pair)
+
+    def tokens(side: str) -> Column:
+        return F.aggregate("groups", F.lit(0).cast("long"), lambda n, g: n + F.size(g[side]))
+
+    def listed(ids: Column) -> Column:
+        return F.array_join(ids.cast("array<string>"), ",")
+
+    text = F.array_join(F.transform("groups", lambda g: F.concat(listed(g["a"]), F.lit("|"), listed(g["b"]))), ";")
+    described = aligned.select(
+        F.col("id").alias("doc_id"),
+        tokens("a").alias("n_a"),
+        tokens("b").alias("n_b"),
+        F.size("groups").cast("long").alias("n_groups"),
+        F.when(F.size("groups") > 0, F.sha2(text, 256)).otherwise("").alias("groups_sha256"),
+        "links",
+    )
+    return token_alignment.weigh_links(described)
