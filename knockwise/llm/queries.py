@@ -13,8 +13,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from knockwise.llm import chat, exact_dedup, language, mixing, packing, quality, secret_scan, sharding, simhash, token_alignment, toxicity, vectors
-from knockwise.llm.common import read_table, save, text_or_empty
+from knockwise.llm import (
+    chat,
+    exact_dedup,
+    language,
+    mixing,
+    packing,
+    prefix_trie,
+    quality,
+    secret_scan,
+    sharding,
+    simhash,
+    token_alignment,
+    toxicity,
+    vectors,
+)
+from knockwise.llm.common import read_table, save, save_table, text_or_empty
 
 ACCEPTED_QUALITY = 0.3
 ACCEPTED_TOXICITY = 0.7
@@ -202,3 +216,23 @@ def align_tokenizers(spark: SparkSession, folder: str, tokenizer_dir: str | None
         "links",
     )
     return token_alignment.weigh_links(described)
+
+
+def share_beginnings(conversations: DataFrame, container: int = 10_000) -> DataFrame:
+    """The trie of the beginnings that conversations share, with the members that end at every node.
+
+    ``conversations`` has ``conv_id`` and ``turns``, an array of ``role`` and ``text``.
+    """
+    paths = save_table(prefix_trie.add_paths(conversations, id_col="conv_id"))
+    nodes = prefix_trie.build_trie(paths, container=container)
+    ends = prefix_trie.list_digests(paths, "ends_at", "conv").withColumnRenamed("key", "ends_at")
+    return nodes.join(ends, "ends_at", "left").select(
+        F.col("conv").alias("conv_id"),
+        "depth",
+        F.col("parent_conv").alias("parent_conv_id"),
+        "n_convs",
+        "n_children",
+        "n_leaves",
+        F.col("saved").alias("saved_tokens"),
+        F.coalesce("digest", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
