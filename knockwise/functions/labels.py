@@ -177,6 +177,13 @@ def wall_clock(value: _dt.datetime | _dt.date) -> Column:
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def clock_micros(time: str | Column) -> Column:
+    """Microseconds from 1970 to a wall-clock time, whatever the session's time zone."""
+    t = col(time)
+    seconds = F.datediff(t, F.lit(_dt.date(1970, 1, 1))) * 86_400 + F.hour(t) * 3_600 + F.minute(t) * 60
+    return seconds.cast("long") * 1_000_000 + (F.extract(F.lit("SECOND"), t) * 1_000_000).cast("long")
+
+
 def phase_tag(day: str | Column, cutoff: str | _dt.date) -> Column:
     """'pre-primary' on or before the cutoff day, 'post-primary' after it, NULL without a day."""
     d, cut = col(day), F.lit(as_date(cutoff))

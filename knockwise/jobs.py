@@ -10,7 +10,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from knockwise.plans import blocks, checks, crm, demographics, history, notes, precincts, surveys
+from knockwise.plans import (
+    blocks,
+    canvasser_checks,
+    checks,
+    crm,
+    demographics,
+    history,
+    notes,
+    precincts,
+    survey_weights as weights,
+    surveys,
+    turfs,
+)
 from knockwise.sources.staging import publish
 from knockwise.sources.tables import ALL_TABLES, Tables
 
@@ -210,6 +222,30 @@ def approx_people_reached(spark: SparkSession, folder: str) -> DataFrame:
     return crm.approx_people_reached(t.contacts, t.crm_codes)
 
 
+def canvasser_duplicate_entries(spark: SparkSession, folder: str) -> DataFrame:
+    return canvasser_checks.canvasser_duplicate_entries(Tables(spark, folder).contacts)
+
+
+def canvasser_recontact_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return canvasser_checks.canvasser_recontact_overlap(t.contacts, t.crm_codes)
+
+
+def knock_success_by_prior_contact(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return canvasser_checks.knock_success_by_prior_contact(t.contacts, t.crm_codes)
+
+
+def cut_turfs(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return turfs.cut_turfs(t.registrations, t.precinct_xwalk, t.person_attributes, t.canvass_results, t.persons)
+
+
+def survey_weights(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return weights.survey_weights(t.registrations, t.person_attributes, t.survey_responses)
+
+
 def sample_contacts_for_review(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return crm.sample_contacts_for_review(t.contacts, t.crm_codes)

@@ -8,12 +8,16 @@ bounded check proves the side small (at most ``max_rows`` rows and
 picks a shuffle join, with adaptive execution splitting skewed keys.
 
 The check reads at most ``max_rows + 1`` rows.  Its answer is remembered
-for the rest of the Spark application per logical plan, so a dashboard
-refresh that joins the same dictionary in twenty reports checks it once.
+for a minute per logical plan, so a dashboard refresh that joins the same
+dictionary in twenty reports rarely checks it twice, and a table that grows
+under a long-running job is noticed.
 """
 
 from __future__ import annotations
 
+import math
+import time
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,7 +33,8 @@ WALK = "Walk"
 CANVASSED = "Canvassed"
 
 
-_CHECKED: dict[tuple[str, int, int, int], bool] = {}
+CHECK_LASTS_SECONDS = 60
+_CHECKED: dict[tuple[str, int, int, int], tuple[float, bool]] = {}
 
 
 def fits_broadcast(
@@ -38,13 +43,15 @@ def fits_broadcast(
     """True when ``df`` has at most ``max_rows`` rows and ``max_bytes`` of data.
 
     The check reads at most ``max_rows + 1`` rows, so it stays cheap even if
-    the table turns out to be large.  Answers are remembered per Spark
-    application and logical plan.
+    the table turns out to be large.  Answers are remembered for
+    ``CHECK_LASTS_SECONDS``.
     """
     key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows, max_bytes)
-    if key not in _CHECKED:
-        _CHECKED[key] = _measure(df, max_rows, max_bytes)
-    return _CHECKED[key]
+    checked_at, fits = _CHECKED.get(key, (-math.inf, False))
+    if time.monotonic() - checked_at > CHECK_LASTS_SECONDS:
+        fits = _measure(df, max_rows, max_bytes)
+        _CHECKED[key] = time.monotonic(), fits
+    return fits
 
 
 def _measure(df: DataFrame, max_rows: int, max_bytes: int) -> bool:

@@ -129,21 +129,17 @@ def project_star(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def named_subquery(spark: SparkSession, folder: str) -> DataFrame:
-    """Successes and attempts per precinct-day as two named results lined up by key.
+    """Successes and attempts per precinct-day, lined up by key in one aggregate.
 
     Unlike the map layer, the keys are matched NULL-safely, so groups with an
     unknown precinct or day keep their attempts.
     """
     t = Tables(spark, folder)
     base = precincts.precinct_day_base(t.canvass_results, t.registrations, t.precinct_xwalk)
-    canvassed = base.groupBy("pctnum", "contact_date").agg(F.sum("canvassed").alias("canvassed")).where("canvassed >= 1")
-    attempted = base.groupBy("pctnum", "contact_date").agg(F.sum("attempted").alias("attempted"))
-    cond = canvassed["pctnum"].eqNullSafe(attempted["pctnum"]) & canvassed["contact_date"].eqNullSafe(
-        attempted["contact_date"]
-    )
-    return canvassed.join(attempted, cond, "left").select(
-        canvassed["pctnum"], canvassed["contact_date"], "canvassed", "attempted"
+    totals = base.groupBy("pctnum", "contact_date").agg(
+        F.sum("canvassed").alias("canvassed"), F.sum("attempted").alias("attempted")
     )
+    return totals.where("canvassed >= 1")
 
 
 def filter_equals(spark: SparkSession, folder: str) -> DataFrame:
@@ -261,16 +257,18 @@ def join_metrics_left(spark: SparkSession, folder: str) -> DataFrame:
     """Precinct-day successes with attempts lined up on equal keys (NULL keys match nothing)."""
     t = Tables(spark, folder)
     base = precincts.precinct_day_base(t.canvass_results, t.registrations, t.precinct_xwalk)
-    successes = base.groupBy("pctnum", "contact_date").agg(F.sum("canvassed").alias("canvassed")).where("canvassed >= 1")
-    attempts = base.groupBy("pctnum", "contact_date").agg(F.sum("attempted").alias("attempted"))
-    cond = (successes["pctnum"] == attempts["pctnum"]) & (successes["contact_date"] == attempts["contact_date"])
-    return successes.join(attempts, cond, "left").select(
-        successes["pctnum"], successes["contact_date"], "canvassed", "attempted"
+    totals = base.groupBy("pctnum", "contact_date").agg(
+        F.sum("canvassed").alias("canvassed"), F.sum("attempted").alias("attempted")
     )
+    known = F.col("pctnum").isNotNull() & F.col("contact_date").isNotNull()
+    return totals.where("canvassed >= 1").withColumn("attempted", F.when(known, F.col("attempted")))
 
 
 def join_metrics_inner(spark: SparkSession, folder: str) -> DataFrame:
-    """Walk attempts, doors and conversations of precincts present in all three metrics."""
+    """Walk attempts, doors and conversations of precincts with a conversation.
+
+    Walks to voters without a household are attempts at no door, so a precinct may have 0 doors.
+    """
     contacts, voter_base, xwalk, codes, _ = _crm_tables(spark, folder)
     scoped = crm.walk_scope_daily(contacts, voter_base, xwalk, codes)
     totals = scoped.groupBy("pctnum").agg(
@@ -278,7 +276,7 @@ def join_metrics_inner(spark: SparkSession, folder: str) -> DataFrame:
         F.count_distinct("household_id", "day").alias("doors"),
         F.sum("contacts").alias("contacts"),
     )
-    return totals.where((F.col("contacts") >= 1) & (F.col("doors") >= 1))
+    return totals.where(F.col("contacts") >= 1)
 
 
 def join_geometry(spark: SparkSession, folder: str) -> DataFrame:

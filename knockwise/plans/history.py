@@ -93,7 +93,8 @@ def daily_trend(canvass_results: DataFrame) -> DataFrame:
     return daily.withColumn("cumulative_successes", F.sum("successes").over(w))
 
 
-def _members(registrations: DataFrame, precinct_xwalk: DataFrame, state: str) -> DataFrame:
+def in_state_members(registrations: DataFrame, precinct_xwalk: DataFrame, state: str) -> DataFrame:
+    """Distinct (person_id, pctnum) of everyone registered in the state's mapped precincts."""
     return person_precincts(registrations, precinct_xwalk, state, mapped_only=True).distinct()
 
 
@@ -106,7 +107,7 @@ def registered_universe_coverage(
         .groupBy("person_id")
         .agg(F.max(F.coalesce(is_success("result"), F.lit(False))).alias("reached"))
     )
-    members = _members(registrations, precinct_xwalk, state).join(tried, "person_id", "left")
+    members = in_state_members(registrations, precinct_xwalk, state).join(tried, "person_id", "left")
     return (
         members.groupBy("pctnum")
         .agg(
@@ -136,7 +137,7 @@ def uncontacted_targets(
     )
     tried = canvass_results.where(F.col("person_id").isNotNull()).select("person_id").distinct()
     targets = scores.join(tried, "person_id", "left_anti")
-    return _members(registrations, precinct_xwalk, state).join(targets, "person_id").select(
+    return in_state_members(registrations, precinct_xwalk, state).join(targets, "person_id").select(
         "person_id", "pctnum", "propensity"
     )
 
@@ -198,7 +199,7 @@ def target_coverage_by_phase(
         .groupBy("person_id")
         .agg(F.min("contact_date").alias("first_reached"))
     )
-    targets = _members(registrations, precinct_xwalk, state).join(scores, "person_id")
+    targets = in_state_members(registrations, precinct_xwalk, state).join(scores, "person_id")
     placed = targets.join(reached, "person_id", "left")
     return placed.groupBy("pctnum").agg(
         F.count(F.lit(1)).alias("targets"),
@@ -230,7 +231,7 @@ def turf_completion(
     )
     homes = persons.select("person_id", address_key().alias("home")).where(F.col("home").isNotNull()).distinct()
     per_home = (
-        _members(registrations, precinct_xwalk, state)
+        in_state_members(registrations, precinct_xwalk, state)
         .join(homes, "person_id")
         .join(tried, "person_id", "left")
         .groupBy("pctnum", "home")

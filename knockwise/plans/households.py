@@ -10,13 +10,14 @@ from knockwise.operators.components import connected_components, with_component_
 MIN_PHONE_DIGITS = 10
 
 
-def _clean(c: str) -> Column:
+def clean_text(c: str) -> Column:
+    """Upper-cased text without outer white space and with single spaces inside."""
     return F.upper(F.trim(F.regexp_replace(F.col(c), r"\s+", " ")))
 
 
 def address_key(line: str = "address_line1", city: str = "city") -> Column:
     """Normalised 'STREET|CITY'; NULL when either part is NULL or blank."""
-    a, c = _clean(line), _clean(city)
+    a, c = clean_text(line), clean_text(city)
     return F.when((F.length(a) > 0) & (F.length(c) > 0), F.concat(F.lit("A|"), a, F.lit("|"), c))
 
 

@@ -102,10 +102,24 @@ def contact_success_model(
         # A new folder per trained model: saving never replaces an earlier model.
         model.write().save(os.path.join(model_path, "pipeline"))
         rates.write.mode("errorifexists").parquet(os.path.join(model_path, "canvasser_rates"))
+        average = rows.sparkSession.createDataFrame([(float(prior),)], "rate double")
+        average.write.mode("errorifexists").parquet(os.path.join(model_path, "average_rate"))
     test = rows.where(~F.col("is_train"))
     return _score(model, _with_rates(test, rates, prior), "contact_id")
 
 
+def score_contacts(contacts: DataFrame, crm_codes: DataFrame, model_path: str) -> DataFrame:
+    """Score every current walk contact with a model that :func:`contact_success_model` saved.
+
+    Canvassers unknown to the model count as average.
+    """
+    read = contacts.sparkSession.read.parquet
+    model = PipelineModel.load(os.path.join(model_path, "pipeline"))
+    rates = read(os.path.join(model_path, "canvasser_rates"))
+    average = read(os.path.join(model_path, "average_rate")).first()["rate"]
+    return _score(model, _with_rates(contact_features(contacts, crm_codes), rates, average), "contact_id")
+
+
 def voter_features(person_attributes: DataFrame, registrations: DataFrame, state: str = "AZ") -> DataFrame:
     """One feature row per person of person_attributes."""
     attrs = person_attributes.groupBy("person_id").agg(

@@ -101,22 +101,25 @@ def _person_addresses(persons: DataFrame) -> DataFrame:
     )
 
 
-def _funnel(base: DataFrame, persons: DataFrame, keys: list[str]) -> DataFrame:
-    """Attempts, successes and distinct doors per group in one pass over ``base``.
+def door_counts(base: DataFrame, persons: DataFrame, keys: list[str]) -> DataFrame:
+    """Attempts, successes and ``reached`` per group and address, NULL included.
 
     Each base row is joined to every address of its person (or kept once
-    with a NULL address).  Counts are taken from the first address row
-    only; doors are the distinct non-NULL addresses of all or successful rows.
+    with a NULL address).  Counts are taken from the first address row only.
     """
     rows = base.join(_person_addresses(persons), "person_id", "left")
     first = F.coalesce(F.col("first"), F.lit(True))
-    per_door = rows.groupBy(*keys, "address").agg(
+    return rows.groupBy(*keys, "address").agg(
         F.sum(F.when(first, F.col("attempted"))).alias("attempted"),
         F.sum(F.when(first, F.col("canvassed"))).alias("canvassed"),
         F.max(F.col("canvassed") > 0).alias("reached"),
     )
+
+
+def door_totals(doors: DataFrame, keys: list[str]) -> DataFrame:
+    """Attempts, successes and distinct doors per group, from one row per address."""
     zero = F.lit(0).cast("long")
-    return per_door.groupBy(*keys).agg(
+    return doors.groupBy(*keys).agg(
         F.coalesce(F.sum("attempted"), zero).alias("attempted"),
         F.coalesce(F.sum("canvassed"), zero).alias("canvassed"),
         F.count("address").alias("doors_attempted"),
@@ -124,6 +127,11 @@ def _funnel(base: DataFrame, persons: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def _funnel(base: DataFrame, persons: DataFrame, keys: list[str]) -> DataFrame:
+    """Attempts, successes and distinct doors per group in one pass over ``base``."""
+    return door_totals(door_counts(base, persons, keys), keys)
+
+
 def precinct_funnel(
     canvass_results: DataFrame,
     registrations: DataFrame,
@@ -168,8 +176,13 @@ def precinct_activity_daily(
     NULL equals nothing.  Each matching geometry row gives one output row.
     """
     base = precinct_day_base(canvass_results, registrations, precinct_xwalk, state)
+    return map_layer(_funnel(base, persons, KEYS), precinct_geo, cutoff=cutoff)
+
+
+def map_layer(funnel: DataFrame, precinct_geo: DataFrame, *, cutoff: dt.date | str = DEFAULT_CUTOFF) -> DataFrame:
+    """The map layer of precinct-day totals: groups with a success, their phase and geometry."""
     known = F.col("pctnum").isNotNull() & F.col("contact_date").isNotNull()
-    layer = _funnel(base, persons, KEYS).where(F.col("canvassed") >= 1).select(
+    layer = funnel.where(F.col("canvassed") >= 1).select(
         "pctnum",
         "contact_date",
         "canvassed",

@@ -14,6 +14,7 @@ import datetime as dt
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,6 +109,35 @@ def read_report(spark: SparkSession, reports_path: str, name: str) -> DataFrame:
     return spark.read.parquet(found["path"])
 
 
+# What the rows of each report count.  Reports of single rows have no measure.
+MEASURES = {
+    "precinct_activity": "canvassed",
+    "district_activity": "canvassed",
+    "outcomes_by_age": "voters",
+    "outcomes_by_gender": "voters",
+    "outcomes_by_race": "voters",
+    "outcomes_by_income": "voters",
+    "propensity_distribution": "voters",
+    "survey_tally": "responses",
+    "walk_totals": "contacts",
+}
+
+
+def published_totals(spark: SparkSession, reports_path: str) -> DataFrame:
+    """Rows and summed measure of every published report, to check what a dashboard will show."""
+    index = _report_index(spark, reports_path).read()
+    if index is None:
+        raise LookupError(f"no published reports under {reports_path}")
+
+    def summed(name: str) -> DataFrame:
+        measure = F.coalesce(F.sum(MEASURES[name]), F.lit(0)) if name in MEASURES else F.lit(None)
+        return read_report(spark, reports_path, name).agg(
+            F.lit(name).alias("report"), F.count(F.lit(1)).alias("row_count"), measure.cast("long").alias("total")
+        )
+
+    return reduce(DataFrame.unionByName, [summed(r["report"]) for r in index.select("report").collect()])
+
+
 WALK_LIST_SCHEMA = T.StructType(
     [T.StructField("person_id", T.LongType())]
     + [T.StructField(c, T.StringType()) for c in ("first_name", "last_name", "address", "city", "zip", "pctnum")]

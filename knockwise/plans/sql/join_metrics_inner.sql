@@ -1,4 +1,4 @@
--- Walk metrics of precincts present in attempts, doors and conversations alike.
+-- Walk metrics of precincts with a conversation; walks without a household are no doors.
 WITH scoped AS (
   SELECT c.crm_id, c.result_id, CAST(c.contacted_at AS DATE) AS day, vb.household_id, x.pctnum
   FROM contacts c
@@ -11,7 +11,7 @@ WITH scoped AS (
 ),
 attempts AS (SELECT pctnum, count(*) AS attempts FROM scoped GROUP BY pctnum),
 doors AS (SELECT pctnum, count(DISTINCT household_id || '|' || CAST(day AS VARCHAR)) AS doors FROM scoped
-          WHERE household_id IS NOT NULL GROUP BY pctnum),
+          GROUP BY pctnum),
 successes AS (
   SELECT s.pctnum, count(*) AS contacts
   FROM scoped s JOIN (SELECT * FROM crm_codes WHERE code_type = 'result') r ON s.result_id = r.code_id

@@ -48,13 +48,7 @@ def volunteer_list(
         .distinct()
     )
     people = persons.where(F.col("state") == state).select(
-        "person_id",
-        title_case("first_name").alias("first_name"),
-        title_case("last_name").alias("last_name"),
-        title_case("delivery_address").alias("address"),
-        title_case("city").alias("city"),
-        "state",
-        F.col("mail_zip").alias("zip"),
+        "person_id", "first_name", "last_name", "delivery_address", "city", "state", F.col("mail_zip").alias("zip")
     )
     numbers = phones.select(
         "person_id", F.coalesce("cell_phone", "land_phone").alias("phone_number")
@@ -62,7 +56,17 @@ def volunteer_list(
     return (
         yes.join(people, "person_id")
         .join(numbers, "person_id")
-        .select("person_id", "phone_number", "first_name", "last_name", "address", "city", "state", "zip")
+        # Names are formatted only for those who made it into the list.
+        .select(
+            "person_id",
+            "phone_number",
+            title_case("first_name").alias("first_name"),
+            title_case("last_name").alias("last_name"),
+            title_case("delivery_address").alias("address"),
+            title_case("city").alias("city"),
+            "state",
+            "zip",
+        )
         .distinct()
     )
 

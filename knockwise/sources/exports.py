@@ -14,9 +14,11 @@ kept as they are.
 
 from __future__ import annotations
 
+import csv
 import re
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,10 +85,22 @@ def normalize_header(name: str, aliases: Mapping[str, str] = HEADER_ALIASES) ->
     return re.sub(r"\W+", "_", name.strip()).strip("_").lower()
 
 
-def read_header(spark: SparkSession, path: str, multiline: bool = True) -> tuple[str, ...]:
-    """Column names of one CSV export, as written in its header line."""
-    options = {**CSV_READ_OPTIONS, "multiLine": str(multiline).lower()}
-    return tuple(spark.read.options(**options).csv(path).columns)
+def read_headers(spark: SparkSession, paths: Sequence[str]) -> dict[str, tuple[str, ...]]:
+    """Column names of every CSV file in ``paths``, files or folders, as written in its first line.
+
+    All headers are read in one job.  Files without any line have no names.
+    """
+    lines = spark.read.text(list(paths))
+    place = F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("line"))
+    located = lines.select(F.input_file_name().alias("file"), place.alias("place"), "value")
+    first = located.where(F.trim("value") != "").groupBy("file").agg(F.min_by("value", "place").alias("header"))
+    headers = {r["file"]: tuple(next(csv.reader([r["header"].lstrip("\ufeff")]))) for r in first.collect()}
+    return {unquote(file): headers.get(file, ()) for file in sorted(lines.inputFiles())}
+
+
+def _literal(path: str) -> str:
+    """A path whose wildcard characters stand for themselves."""
+    return re.sub(r"([\[\]{}*?\\])", r"\\\1", path)
 
 
 def read_exports_as_text(
@@ -96,20 +110,24 @@ def read_exports_as_text(
     aliases: Mapping[str, str] = HEADER_ALIASES,
     required: Sequence[str] = REQUIRED_COLUMNS,
     multiline: bool = True,
+    file_col: str | None = None,
 ) -> DataFrame:
     """Stack CSV exports by column name, every value as text.
 
+    ``paths`` are files or folders of files, each with a header of its own.
     Files sharing an exact header are read together; each group's columns
     are renamed with :func:`normalize_header`.  A file whose header lacks a
     required column fails the whole read with :class:`MissingColumnsError`.
     With ``multiline`` off, large files are split across tasks but quoted
-    line breaks are not supported.
+    line breaks are not supported.  ``file_col`` adds the file of each row.
     """
     if not paths:
         raise ValueError("no export files given")
     groups: dict[tuple[str, ...], list[str]] = {}
-    for path in paths:
-        groups.setdefault(read_header(spark, path, multiline), []).append(path)
+    for file, header in read_headers(spark, paths).items():
+        groups.setdefault(header, []).append(_literal(file))
+    if not groups:
+        raise ValueError(f"no export files in {list(paths)}")
     options = {**CSV_READ_OPTIONS, "multiLine": str(multiline).lower(), "enforceSchema": "true"}
     frames = []
     for header, files in groups.items():
@@ -120,7 +138,10 @@ def read_exports_as_text(
         if len(set(names)) != len(names):
             raise ValueError(f"exports {files} have clashing headers {list(header)}")
         schema = T.StructType([T.StructField(n, T.StringType(), True) for n in names])
-        frames.append(restore_empty_strings(spark.read.options(**options).schema(schema).csv(files)))
+        rows = spark.read.options(**options).schema(schema).csv(files)
+        if file_col:
+            rows = rows.select(*names, F.col("_metadata.file_path").alias(file_col))
+        frames.append(restore_empty_strings(rows))
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 

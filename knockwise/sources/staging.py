@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from knockwise.sources.exports import read_exports_as_text, typed_canvass_rows
+from knockwise.session import checkpoint_root
+from knockwise.sources.exports import parse_date, parse_id, read_exports_as_text, typed_canvass_rows
 from knockwise.sources.tables import SCHEMAS
 
 
@@ -41,6 +44,58 @@ def load_staging(
     return save_staging(typed, table, path=path, partition_by=partition_by)
 
 
+def sort_out_exports(text_rows: DataFrame, file_col: str) -> DataFrame:
+    """Attempts of overlapping exports, each once, with unreadable values set apart.
+
+    ``file_col`` names the export of each row.  A row found in several exports
+    counts as often as in the one that holds it most often; repeats within one
+    export are attempts of their own.  ``bad_id`` and ``bad_date`` keep texts
+    that are no id or date; the value itself is then NULL.  An empty field is
+    NULL, not unreadable.
+    """
+    def blank_as_null(name: str) -> Column:
+        return F.when(F.col(name) != "", F.col(name))
+
+    person_id, contact_date = parse_id(F.col("person_id")), parse_date(F.col("contact_date"))
+    rows = text_rows.select(
+        person_id.alias("person_id"),
+        contact_date.alias("contact_date"),
+        blank_as_null("result").alias("result"),
+        F.when(person_id.isNull(), blank_as_null("person_id")).alias("bad_id"),
+        F.when(contact_date.isNull(), blank_as_null("contact_date")).alias("bad_date"),
+        F.col(file_col).alias("__export"),
+    )
+    columns = [c for c in rows.columns if c != "__export"]
+    per_export = rows.groupBy(*columns, "__export").agg(F.count(F.lit(1)).alias("__n"))
+    most = per_export.groupBy(*columns).agg(F.max("__n").alias("__n"))
+    return most.withColumn("__n", F.explode(F.sequence(F.lit(1).cast("long"), F.col("__n")))).drop("__n")
+
+
+def load_overlapping_exports(
+    spark: SparkSession,
+    paths: Sequence[str],
+    table: str,
+    quarantine: str,
+    *,
+    path: str | None = None,
+    quarantine_path: str | None = None,
+    multiline: bool = True,
+) -> tuple[DataFrame, DataFrame]:
+    """Load exports whose time windows overlap; returns the staging and the quarantine table.
+
+    Every file is an export of its own.  Rows with an unreadable id or date go to
+    the table ``quarantine`` with the texts that could not be read, the others
+    to ``table``.  Both are replaced, so loading the same exports again changes neither.
+    """
+    text = read_exports_as_text(spark, paths, multiline=multiline, file_col="export_file")
+    # Written once: both tables come from the same pass over the exports.
+    checkpoint_root(spark)
+    rows = sort_out_exports(text, "export_file").checkpoint()
+    unreadable = F.col("bad_id").isNotNull() | F.col("bad_date").isNotNull()
+    aside = save_staging(rows.where(unreadable), quarantine, path=quarantine_path)
+    return save_staging(rows.where(~unreadable).drop("bad_id", "bad_date"), table, path=path), aside
+
+
 def save_staging(
     df: DataFrame, table: str, *, path: str | None = None, partition_by: tuple[str, ...] = ()
 ) -> DataFrame:

@@ -29,10 +29,13 @@ def export_stream(spark: SparkSession, landing: str, header: Sequence[str] = EXP
     """Typed canvass rows from CSV exports landing in a folder, read as a stream.
 
     Streams need a declared schema: the landing folder's exports share one
-    header, given as ``header``.
+    header, given as ``header``.  The stream fails at a file with another one,
+    as its columns would be taken for others.
     """
     schema = T.StructType([T.StructField(h, T.StringType(), True) for h in header])
-    raw = restore_empty_strings(spark.readStream.options(**CSV_READ_OPTIONS).schema(schema).csv(landing))
+    raw = restore_empty_strings(
+        spark.readStream.options(**CSV_READ_OPTIONS, enforceSchema="false").schema(schema).csv(landing)
+    )
     renamed = raw.toDF(*[normalize_header(h) for h in header])
     typed = typed_canvass_rows(renamed)
     return typed.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SCHEMAS["canvass_results"].fields])
@@ -215,9 +218,9 @@ def start_canvasser_hourly(
         if clock is None:
             return
         closed = members.read().where(
-            (F.col("close_at") <= wall_clock(clock)) & (F.col("close_day") <= F.to_date(wall_clock(clock)))
+            (F.col("close_at") < wall_clock(clock)) & (F.col("close_day") <= F.to_date(wall_clock(clock)))
         )
-        changed = rows.where(F.col("close_at") <= wall_clock(clock)).select(F.to_date("close_at").alias("day")).distinct()
+        changed = rows.where(F.col("close_at") < wall_clock(clock)).select(F.to_date("close_at").alias("day")).distinct()
         days = [r["day"] for r in changed.collect()]
         due = F.col("close_day").isin(days) if days else F.lit(False)
         if previous is not None:

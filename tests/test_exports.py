@@ -14,7 +14,7 @@ from knockwise.sources.exports import (
     read_csv_folder,
     write_csv,
 )
-from knockwise.sources.staging import load_staging
+from knockwise.sources.staging import load_overlapping_exports, load_staging
 from tests.frames import D
 
 
@@ -95,3 +95,30 @@ def test_required_column_report_flags_absent(spark):
     df = spark.createDataFrame([(1, None), (None, "x")], "Person_ID bigint, result string")
     got = {r.column_name: (r.present, r.null_rows, r.total_rows) for r in check_required_columns(df).collect()}
     assert got == {"person_id": (True, 1, 2), "contact_date": (False, None, 2), "result": (True, 1, 2)}
+
+
+def test_one_folder_with_columns_in_different_orders(spark, tmp_path):
+    """Each file of a folder is read by its own header, odd file names included."""
+    _write(tmp_path, "a [1].csv", "DWID,Date Canvassed,Result\n1,2025-06-01,Canvassed\n")
+    _write(tmp_path, "b 100%.csv", "Result,DWID,Date Canvassed\nRefused,2,2025-06-02\n")
+    got = merge_exports(spark, [str(tmp_path)]).collect()
+    assert sorted(map(tuple, got)) == [(1, D("2025-06-01"), "Canvassed"), (2, D("2025-06-02"), "Refused")]
+    _write(tmp_path, "c.csv", "DWID,Result\n3,Refused\n")
+    with pytest.raises(MissingColumnsError, match="c.csv"):
+        merge_exports(spark, [str(tmp_path)])
+
+
+def test_overlapping_exports_count_once(spark, tmp_path):
+    """A row counts as often as in the export that has it most often; unreadable ids and dates are set apart."""
+    # Invented exports whose windows overlap; the second writes days another way.
+    exports = tmp_path / "exports"
+    exports.mkdir()
+    _write(exports, "june.csv", "DWID,Date Canvassed,Result\n1,2025-07-01,Refused\n1,2025-07-01,Refused\n2,2025-06-09,\n3?,2025-06-01,Refused\n")
+    _write(exports, "july.csv", "Result,DWID,Date Canvassed\nRefused,1,7/1/2025\nRefused,3?,2025-06-01\n\"\",4,soon\n,,\n")
+    for _ in range(2):
+        loaded, aside = load_overlapping_exports(
+            spark, [str(exports)], "overlap_t", "overlap_aside_t", path=str(tmp_path / "a"), quarantine_path=str(tmp_path / "b")
+        )
+    july = D("2025-07-01")
+    assert sorted(map(tuple, loaded.collect()), key=repr) == [(1, july, "Refused"), (1, july, "Refused"), (2, D("2025-06-09"), None), (None, None, None)]
+    assert sorted(map(tuple, aside.collect()), key=repr) == [(4, None, None, None, "soon"), (None, D("2025-06-01"), "Refused", "3?", None)]

@@ -24,6 +24,12 @@ def test_contact_success_model_holds_out(spark, data_dir, tmp_path):
     assert abs(means[0] - means[1]) <= 0.05
     assert joined.where((F.col("score") < 0) | (F.col("score") > 1)).count() == 0
     assert os.path.isdir(tmp_path / "contact" / "pipeline")
+    # The saved model gives later contacts the same scores, and one to a canvasser it never saw.
+    later = t.contacts.withColumn("canvassed_by", F.coalesce(F.when(F.col("contact_id") % 50 > 0, F.col("canvassed_by")), F.lit(-5)))
+    again = models.score_contacts(later, t.crm_codes, str(tmp_path / "contact")).withColumnRenamed("score", "again")
+    both = again.join(scores, "contact_id")
+    assert both.count() == scores.count() and both.where("again IS NULL").count() == 0
+    assert both.where("contact_id % 50 > 0 AND abs(again - score) > 1e-9").count() == 0
 
 
 def test_support_model_holds_out(spark, data_dir, tmp_path):

@@ -30,6 +30,37 @@ def test_income_filters_on_score_not_band(spark):
     assert got == [("Canvassed", None, 1), ("Not Canvassed", "$20,000 - $30,000", 1)]
 
 
+def test_income_bands_merge_and_keep_their_order(spark):
+    # Invented visits and attributes: two attribute rows of one person both count, quoted bands are the same band.
+    canvass = frame(spark, "canvass_results", [
+        (1, None, "Canvassed"), (1, None, "canvassed"), (2, None, "Canvassed"), (3, None, None), (4, None, "Refused"), (None, None, "Canvassed"),
+    ])
+    low, high = "Less than $20,000", "Greater than $150,000"
+    attrs = frame(spark, "person_attributes", [
+        (1, None, None, None, high, 1.0), (1, None, None, None, f'"{high}"', 2.0), (2, None, None, None, low, 0.0),
+        (3, None, None, None, "Unmodelled", 5.0), (4, None, None, None, f'"{low}"', 5.0), (None, None, None, None, low, 5.0),
+    ])
+    got = [tuple(r) for r in demographics.outcomes_by_income(canvass, attrs).collect()]
+    assert got == [
+        ("Canvassed", low, 1), ("Canvassed", high, 2),
+        ("Not Canvassed", low, 1), ("Not Canvassed", high, 2), ("Not Canvassed", "Unmodelled", 1),
+    ]
+
+
+def test_walks_without_household_are_no_doors(spark, tmp_path):
+    # Invented walk to a voter without a household.
+    tables = {
+        "contacts": [(1, 10, TS("2025-03-01 10:00:00"), 1, 14, 7, TS("2025-03-02 10:00:00"))],
+        "voter_base": [(10, "Ana", "Ruiz", "Yuma", None, "c1")],
+        "precinct_xwalk": [("c1", "YU0001", "crm")],
+        "crm_codes": [("contact_type", 1, "Walk"), ("result", 14, "Canvassed")],
+        "precinct_geo": [("YU0001", "Yuma", 9, "POINT")],
+    }
+    for name, rows in tables.items():
+        frame(spark, name, rows).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert [tuple(r) for r in jobs.join_metrics_inner(spark, str(tmp_path)).collect()] == [("YU0001", 1, 0, 1)]
+
+
 def test_volunteer_list_formatting(spark):
     # Invented people and numbers.
     answers = frame(spark, "survey_responses", [

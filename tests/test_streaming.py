@@ -65,6 +65,32 @@ def test_contacts_upsert_stream_equals_latest(spark, data_dir, tmp_path):
     assert latest_versions(contacts).exceptAll(got).count() == 0
 
 
+def test_a_landing_file_with_another_header_stops_the_stream(spark, tmp_path):
+    # Invented export whose columns come in another order.
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "a.csv").write_text("Result,DWID,Date Canvassed\nRefused,2,2025-06-02\n")
+    query = streams.start_exports_to_staging(
+        spark, str(tmp_path / "landing"), "stream_header_t", str(tmp_path / "progress"), path=str(tmp_path / "table")
+    )
+    with pytest.raises(Exception, match="(?i)header"):
+        query.awaitTermination()
+
+
+def test_an_hour_closes_only_after_a_week(spark, tmp_path):
+    # Invented contacts: the feed clock stands exactly a week after the hour, then a second later.
+    root, checkpoint = str(tmp_path / "state"), str(tmp_path / "progress")
+    (tmp_path / "landing").mkdir()
+    emitted = []
+    for i, clock in enumerate(["2025-03-08 11:00:00", "2025-03-08 11:00:01"]):
+        rows = [(i, 10, TS("2025-03-01 10:15:00"), 1, 1, 7, TS("2025-03-01 10:20:00")), (9, 11, TS("2025-03-08 10:00:00"), 1, 1, 8, TS(clock))]
+        frame(spark, "contacts", rows).coalesce(1).write.parquet(str(tmp_path / f"b{i}"))
+        _drop_files(str(tmp_path / f"b{i}"), str(tmp_path / "landing"), f"{i:02d}", ".parquet")
+        stream = streams.contact_stream(spark, str(tmp_path / "landing"))
+        streams.start_canvasser_hourly(spark, stream, root, checkpoint).awaitTermination()
+        emitted.append([tuple(r) for r in streams.read_canvasser_hourly(spark, root).collect()])
+    assert emitted == [[], [(7, TS("2025-03-01 10:00:00"), 2)]]
+
+
 def test_hourly_counts_apply_lateness_rule(spark, tmp_path):
     # Invented contact rows around one lateness boundary.
     rows = [
