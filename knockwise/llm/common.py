@@ -9,9 +9,11 @@ from knockwise.session import checkpoint_root, shared_dir
 
 # A word is a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
-# Sets that are broadcast to spare a shuffle are first reduced to this many
-# hash slots, which bounds them whatever the size of the data.
-SLOTS = 1 << 20
+# Sets of keys that are broadcast to spare a shuffle become bit filters: this
+# many bits for every key, in blocks of 4 KB, and at most 256 MB in all.
+FILTER_BITS = 16
+_BLOCK = 1 << 15
+_MOST_BLOCKS = 1 << 16
 # Tables with more rows than this are joined by a shuffle.
 BROADCAST_ROWS = 100_000
 
@@ -47,23 +49,48 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def slot(*columns: Column | str) -> Column:
-    return F.pmod(F.xxhash64(*columns), F.lit(SLOTS)).cast("int")
+def _places(hashed: Column, blocks: int) -> tuple[Column, Column, Column]:
+    """The block of a hashed key, and the two bits in it that stand for the key."""
+    bits = (F.shiftrightunsigned(hashed, n).bitwiseAND(_BLOCK - 1) for n in (0, 15))
+    return F.pmod(F.shiftrightunsigned(hashed, 30), F.lit(blocks)).cast("int"), *bits
+
+
+def may_hold(rows: DataFrame, hashed: str, keys: DataFrame, flag: str, *, filter_bits: int = FILTER_BITS) -> DataFrame:
+    """``rows`` with a boolean ``flag``: False only if the row's key is not among ``keys``.
+
+    ``hashed`` names the rows' long column with a hash of their key, and
+    ``keys`` is a saved table of one column with such hashes.  No row is
+    shuffled: the keys become a bit filter that grows with their number.  It
+    takes about one other key in 70 for one of them, and more only from some
+    130 million keys on, where the filter has reached its full size.
+    """
+    key = keys.columns[0]
+    blocks = min(_MOST_BLOCKS, 1 + keys.count() * filter_bits // _BLOCK)
+    block, *bits = _places(F.col(key), blocks)
+    marked = keys.select(block.alias("block"), F.explode(F.array(*bits)).alias("bit"))
+    filters = save(marked.groupBy("block").agg(F.bitmap_construct_agg("bit").alias("bitmap")))
+    block, *bits = _places(F.col(hashed), blocks)
+
+    def is_set(bit: Column) -> Column:
+        byte = F.conv(F.hex(F.substring("bitmap", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+        return F.coalesce(F.getbit(byte, (bit % 8).cast("int")) == 1, F.lit(False))
+
+    columns = [F.col(f"`{c}`") for c in rows.columns if c != flag]
+    joined = rows.withColumn("__block", block).join(F.broadcast(filters.withColumnRenamed("block", "__block")), "__block", "left")
+    return joined.select(*columns, (is_set(bits[0]) & is_set(bits[1])).alias(flag))
 
 
 def without(docs: DataFrame, dropped: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of ``docs`` whose ``keys`` are not among those of ``dropped``.
 
-    NULL keys equal each other.  Only rows whose keys share a hash slot with
-    a dropped row are shuffled; the slots are broadcast and there are at most
-    ``SLOTS`` of them.
+    NULL keys equal each other.  Only rows that a bit filter of the dropped
+    keys can't tell from them are shuffled.
     """
-    packed = docs.select(F.struct("*").alias("row"), *(F.col(f"`{k}`").alias(f"k{i}") for i, k in enumerate(keys)))
     names = [f"k{i}" for i in range(len(keys))]
-    gone = dropped.select(*(F.col(f"`{k}`").alias(n) for k, n in zip(keys, names))).distinct()
-    slots = gone.select(slot(*names).alias("slot")).distinct()
-    packed = packed.withColumn("slot", slot(*names))
-    clear = packed.join(F.broadcast(slots), "slot", "left_anti").select("row.*")
-    same = [packed[n].eqNullSafe(gone[n]) for n in names]
-    doubtful = packed.join(F.broadcast(slots), "slot", "left_semi")
-    return clear.unionByName(doubtful.join(gone, same, "left_anti").select("row.*"))
+    packed = docs.select(F.struct("*").alias("row"), *(F.col(f"`{k}`").alias(n) for k, n in zip(keys, names)))
+    gone = save(dropped.select(*(F.col(f"`{k}`").alias(n) for k, n in zip(keys, names))).distinct())
+    hashes = gone.select(F.xxhash64(*names).alias("key"))
+    marked = may_hold(packed.withColumn("key", F.xxhash64(*names)), "key", hashes, "doubtful")
+    same = [marked[n].eqNullSafe(gone[n]) for n in names]
+    kept = marked.where("doubtful").join(gone, same, "left_anti").select("row.*")
+    return marked.where("NOT doubtful").select("row.*").unionByName(kept)

@@ -216,8 +216,9 @@ def _temperature(hidden: np.ndarray, weights: np.ndarray, target: np.ndarray) ->
 def identify(docs: DataFrame, model: LanguageModel, *, text_col: str = "text") -> DataFrame:
     """The columns of ``docs`` but the text, and a struct ``language``.
 
-    It has ``lang`` (``und`` for a text without letters), ``score`` (0 to 1)
-    and ``accepted``.
+    It has ``lang`` (``und`` for a text that is NULL or has no letters),
+    ``score`` (0 to 1) and ``accepted``, and takes the place of any column of
+    that name.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -225,7 +226,7 @@ def identify(docs: DataFrame, model: LanguageModel, *, text_col: str = "text") -
     def predicted(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([shared.value.predict(t) for t in texts], columns=["lang", "score", "accepted"])
 
-    rest = [F.col(f"`{c}`") for c in docs.columns if c != text_col]
+    rest = [F.col(f"`{c}`") for c in docs.columns if c not in (text_col, "language")]
     return docs.select(*rest, predicted(F.col(f"`{text_col}`")).alias("language"))
 
 

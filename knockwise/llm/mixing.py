@@ -91,7 +91,8 @@ def balance(sizes: DataFrame, targets: DataFrame) -> DataFrame:
         stepped = save(
             state.join(sums, F.col("source").eqNullSafe(F.col("of")), "left").select(
                 *(c for c in state.columns if c != "tilt"),
-                (F.col("tilt") + F.when(open_, miss / F.col("slope")).otherwise(0.0)).alias("tilt"),
+                # Rounded, as sums of doubles differ in their last digits from run to run.
+                F.round(F.col("tilt") + F.when(open_, miss / F.col("slope")).otherwise(0.0), 9).alias("tilt"),
                 F.coalesce(open_, F.lit(False)).alias("moved"),
             )
         )

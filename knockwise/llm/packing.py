@@ -120,10 +120,13 @@ def pack(
         .withColumn("padded_length", bound)
         .withColumn("dealt", F.pmod(order, groups))
     )
-    nth = F.row_number().over(Window.partitionBy("padded_length", "dealt").orderBy(order, "id", "piece")) - 1
+    # A mix repeats documents: second copies follow after all first ones, so that they land in other batches.
+    copy = F.row_number().over(Window.partitionBy("padded_length", "dealt", "id", "piece").orderBy("length"))
+    nth = F.row_number().over(Window.partitionBy("padded_length", "dealt").orderBy("copy", order, "id", "piece")) - 1
     each = F.greatest(F.lit(1), F.floor(F.lit(batch_words) / F.greatest("padded_length", F.lit(1))))
     return (
-        dealt.withColumn("nth", nth)
+        dealt.withColumn("copy", copy)
+        .withColumn("nth", nth)
         .withColumn("batch_id", F.concat_ws("-", "padded_length", "dealt", F.floor(F.col("nth") / each)))
         .withColumn("position", (F.col("nth") % each).cast("int"))
         .select("id", "piece", "text", "length", "padded_length", "batch_id", "position")

@@ -34,7 +34,6 @@ FEATURES = (
     "words_per_line",
 )
 _BYTES_AT_ONCE = 1 << 20
-_WORDS_AT_ONCE = 1 << 16
 _SYMBOLS = np.frombuffer(b"#$%&*+/<=>@\\^_`{|}~!", np.uint8)
 _PUNCTUATION = np.frombuffer(b".,;:?'\"()-", np.uint8)
 
@@ -51,8 +50,7 @@ def describe(text: str | None) -> tuple[float, ...]:
         counts += np.bincount(np.frombuffer(raw[at : at + _BYTES_AT_ONCE], np.uint8), minlength=256)
     upper, lower = counts[65:91].sum(), counts[97:123].sum()
     solid = max(1, sum(map(len, words)))
-    # Distinct words depend on length, so they are counted in stretches.
-    distinct = sum(len(set(words[at : at + _WORDS_AT_ONCE])) for at in range(0, n, _WORDS_AT_ONCE))
+    distinct = len(set(words))
     repeats = sum(map(bytes.__eq__, words, words[1:]))
     marks = sum(not w[-2:].isalnum() and w[-2:].isascii() and w[-1] == w[-2] for w in words if len(w) > 2)
     lines = [x for x in raw.split(b"\n") if x]
@@ -186,13 +184,16 @@ def boost(
 
 
 def add_figures(docs: DataFrame, *, text_col: str = "text") -> DataFrame:
-    """The columns of ``docs`` but the text, and its ``figures``."""
+    """The columns of ``docs`` but the text, and its ``figures``, in place of any column of that name.
+
+    A NULL text has the figures of an empty one.
+    """
 
     @F.pandas_udf("array<double>")
     def described(texts: pd.Series) -> pd.Series:
         return pd.Series([describe(t) for t in texts])
 
-    rest = [F.col(f"`{c}`") for c in docs.columns if c != text_col]
+    rest = [F.col(f"`{c}`") for c in docs.columns if c not in (text_col, "figures")]
     return docs.select(*rest, described(F.col(f"`{text_col}`")).alias("figures"))
 
 

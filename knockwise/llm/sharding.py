@@ -58,12 +58,13 @@ def karmarkar_karp(weights: list[int], shards: int) -> list[int]:
 def assign_shards(docs: DataFrame, *, shards: int = 8, text_col: str = "text") -> DataFrame:
     """The columns of ``docs`` plus a struct ``placed`` of ``size`` and ``shard``.
 
-    ``size`` is the text's UTF-8 bytes plus 1 (1 for NULL).
+    ``size`` is the text's UTF-8 bytes plus 1 (1 for NULL).  ``placed`` takes
+    the place of any column of that name.  Repeated rows share a shard.
     """
     text = F.col(f"`{text_col}`")
     size = (F.coalesce(F.octet_length(text), F.lit(0)) + 1).cast("long")
     packed = docs.select(
-        F.struct("*").alias("row"),
+        F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "placed")).alias("row"),
         size.alias("size"),
         F.pmod(F.xxhash64(text_or_empty(f"`{text_col}`")), F.lit(GROUPS)).cast("int").alias("group"),
     )

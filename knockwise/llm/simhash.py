@@ -4,14 +4,14 @@ Every text gets a 64-bit fingerprint, the majority bits of its hashed word
 shingles.  Two texts are linked when their fingerprints differ in at most
 ``max_bits`` bits, and groups are the connected components of these links.
 
-Equal fingerprints are first collapsed.  Cut into ``max_bits`` + 1 blocks,
-two linked fingerprints agree in at least one block, so only fingerprints
-that share a block are compared.  For these a table holds the Hamming
+Equal fingerprints are first collapsed.  Cut into ``max_bits`` + 2 blocks,
+two linked fingerprints agree in at least two blocks, so only fingerprints
+that share two blocks are compared.  For these a table holds the Hamming
 distances to many reference fingerprints.  As the distance of two
 fingerprints is at least the difference of their distances to any reference,
 rows are sorted by the first reference, walked only as far as that distance
 allows, and a pair is verified bit by bit only if no reference rules it out.
-A block that very many fingerprints share is dealt out over several tasks,
+A pair of blocks that very many fingerprints share is dealt out over several tasks,
 every part against every other.  Tasks return links that connect what they
 found, never all pairs.
 """
@@ -19,6 +19,7 @@ found, never all pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -124,17 +125,13 @@ def link_groups(prints: np.ndarray, groups: np.ndarray, max_bits: int) -> np.nda
 
 def link_fingerprints(prints: DataFrame, *, max_bits: int, part_rows: int = PART_ROWS) -> DataFrame:
     """``node, component`` of distinct ``fingerprint`` values that are linked with another one."""
-    blocks = max_bits + 1
+    blocks = max_bits + 2
     edges = [round(64 * i / blocks) for i in range(blocks + 1)]
-    keys = F.array(
-        *(
-            F.struct(
-                F.lit(i).alias("block"),
-                F.shiftrightunsigned(F.shiftleft("fingerprint", 64 - high), 64 - (high - low)).alias("bits"),
-            )
-            for i, (low, high) in enumerate(zip(edges, edges[1:]))
-        )
-    )
+    bits = [
+        F.shiftrightunsigned(F.shiftleft("fingerprint", 64 - high), 64 - (high - low)) for low, high in zip(edges, edges[1:])
+    ]
+    pairs = combinations(range(blocks), 2)
+    keys = F.array(*(F.struct(F.lit(i * blocks + j).alias("blocks"), bits[i].alias("one"), bits[j].alias("two")) for i, j in pairs))
     rows = prints.select("fingerprint", F.explode(keys).alias("key")).select(
         F.xxhash64("key").alias("key"), "fingerprint"
     )

@@ -56,8 +56,8 @@ def rows():
 @pytest.fixture(scope="session")
 def docs(spark, rows):
     """With extra columns whose names operators use themselves."""
-    clash = "row struct<id:int>, id int, size string, text_hash int, slot int, copies int, full string"
-    more = (None, 1, "x", None, 2, 3, "y")
+    clash = "row struct<id:int>, id int, size string, text_hash int, slot int, copies int, full string, placed int, language int, figures int, survives int, tags map<string,int>"
+    more = (None, 1, "x", None, 2, 3, "y", 4, 5, 6, 7, {"a": 1})
     return spark.createDataFrame([(*r, *more) for r in rows], f"{DOCUMENTS}, {clash}").repartition(5, "doc_id", "text")
 
 

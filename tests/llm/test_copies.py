@@ -5,8 +5,10 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import xxhash
+from pyspark.sql import functions as F
 
 from knockwise.llm import exact_dedup, queries, simhash
+from knockwise.llm.common import may_hold, save
 
 
 def test_every_copy_names_the_one_that_stays(spark, folder, rows):
@@ -31,6 +33,16 @@ def test_dropping_copies_keeps_one_whole_row_each(docs, rows):
     assert Counter(texts) == Counter({text or "" for _, text, *_ in rows})
 
 
+def test_few_unique_texts_pass_for_repeated_ones(spark):
+    """The filter of repeated groups grows with them, and never misses one."""
+    for n in (1_000, 3_000_000):
+        keys = save(spark.range(n).select(F.xxhash64("id").alias("key")))
+        rows = spark.range(n - 1_000, n + 99_000).withColumn("key", F.xxhash64("id"))
+        found = may_hold(rows, "key", keys, "known").where("known")
+        assert found.where(F.col("id") < n).count() == 1_000
+        assert found.count() < 1_000 + 5_000
+
+
 def _fingerprint(text, shingle=4):
     low = "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text or "")
     words = [w for w in low.translate(str.maketrans("\t\n\v\f\r", "     ")).split(" ") if w]

@@ -88,6 +88,15 @@ def test_pieces_fill_batches_and_make_up_the_texts(docs, rows, monkeypatch):
             assert joined == (text or "")
 
 
+def test_copies_lie_in_different_batches(docs):
+    """A mix that takes every document twice."""
+    once = docs.where("doc_id < 1000")
+    found = packing.pack(once.unionByName(once), context_words=100, batch_words=1000, buckets=4).collect()
+    batches, sizes = Counter((r.batch_id, r.id, r.piece) for r in found), Counter(r.padded_length for r in found)
+    crowded = {b for (b, *_), n in batches.items() if n > 1}
+    assert not [r for r in found if r.batch_id in crowded and sizes[r.padded_length] >= 2 * (1000 // max(1, r.padded_length))]
+
+
 def test_shards_are_even_and_keep_equal_texts_together(spark, folder, rows):
     found = queries.shard_documents(spark, folder).collect()
     want = Counter((r[0], len((r[1] or "").encode()) + 1, zlib.crc32((r[1] or "").encode())) for r in rows)
