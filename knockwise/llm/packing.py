@@ -119,6 +119,8 @@ def pack(
         pieces.withColumn("length", word_count(F.col("text")))
         .withColumn("padded_length", bound)
         .withColumn("dealt", F.pmod(order, groups))
+        # Both windows below work on these partitions, so texts are shuffled once.
+        .repartition("padded_length", "dealt")
     )
     # A mix repeats documents: second copies follow after all first ones, so that they land in other batches.
     copy = F.row_number().over(Window.partitionBy("padded_length", "dealt", "id", "piece").orderBy("length"))
