@@ -16,7 +16,9 @@ from knockwise.plans import (
     checks,
     crm,
     demographics,
+    experiments,
     history,
+    linkage,
     notes,
     precincts,
     survey_weights as weights,
@@ -246,6 +248,21 @@ def survey_weights(spark: SparkSession, folder: str) -> DataFrame:
     return weights.survey_weights(t.registrations, t.person_attributes, t.survey_responses)
 
 
+def assign_field_experiment(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return experiments.assign_field_experiment(t.persons, t.phones, t.registrations, t.precinct_xwalk, seed=2025)
+
+
+def link_crm_to_voter_file(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return linkage.link_crm_to_voter_file(t.voter_base, t.persons, t.registrations, t.precinct_xwalk)
+
+
+def persuasion_by_canvasser(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return notes.persuasion_by_canvasser(t.notes, t.contacts, t.crm_codes)
+
+
 def sample_contacts_for_review(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return crm.sample_contacts_for_review(t.contacts, t.crm_codes)
