@@ -59,17 +59,19 @@ def _crm_tables(spark: SparkSession, folder: str):
 # bound with IDENTIFIER, values with :name markers, so one statement serves
 # every district, state and primary date.
 DISTRICT_LAYER_SQL = """
-WITH base AS (
-  SELECT s.person_id, s.contact_date, s.result, x.pctnum
-  FROM IDENTIFIER(:canvass) s
+WITH person_days AS (
+  SELECT person_id, contact_date, count(*) AS attempted, count_if(result = 'Canvassed') AS canvassed
+  FROM IDENTIFIER(:canvass) GROUP BY person_id, contact_date
+),
+base AS (
+  SELECT s.contact_date, s.attempted, s.canvassed, x.pctnum
+  FROM person_days s
   JOIN IDENTIFIER(:registrations) r ON s.person_id = r.person_id AND r.state = :state
   LEFT JOIN (SELECT precinct_code, pctnum FROM IDENTIFIER(:xwalk) WHERE code_system = 'voterfile') x
     ON r.precinct_code = x.precinct_code
 ),
 counted AS (
-  SELECT pctnum, contact_date,
-         count(CASE WHEN result = 'Canvassed' THEN person_id END) AS canvassed,
-         count(person_id) AS attempted
+  SELECT pctnum, contact_date, sum(canvassed) AS canvassed, sum(attempted) AS attempted
   FROM base GROUP BY pctnum, contact_date
 )
 SELECT c.pctnum, c.canvassed,

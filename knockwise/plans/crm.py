@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from knockwise.functions.labels import month_start, starts_with_any, week_start
@@ -296,27 +296,42 @@ def current_walks(
     return walks.withColumn("success", F.col("success_w") > 0).drop("walk_w", "success_w")
 
 
+def _households(voters: DataFrame, *keys: str) -> DataFrame:
+    """``keys``, ``household_id`` and ``counts``: the different households of each key.
+
+    A key without a household keeps one row.  ``counts`` marks one row per key,
+    so that sums over the others' copies are not doubled.
+    """
+    return (
+        voters.groupBy(*keys)
+        .agg(F.collect_set("household_id").alias("households"))
+        .select(*keys, F.posexplode_outer("households").alias("place", "household_id"))
+        .select(*keys, "household_id", (F.coalesce("place", F.lit(0)) == 0).alias("counts"))
+    )
+
+
+def _once(total: str) -> Column:
+    return F.sum(F.when(F.coalesce("counts", F.lit(True)), F.col(total)).otherwise(0)).alias(total)
+
+
 def canvasser_productivity(contacts: DataFrame, voter_base: DataFrame, crm_codes: DataFrame) -> DataFrame:
     """Walk attempts, successes, doors, active days and success rate per canvasser."""
     walks = current_walks(contacts, crm_codes, require_time=False)
-    counts = walks.groupBy("canvassed_by").agg(
-        F.count(F.lit(1)).alias("attempts"),
-        F.count_if("success").alias("successes"),
-        F.count_distinct("day").alias("active_days"),
+    visits = walks.groupBy("canvassed_by", "crm_id", "day").agg(
+        F.count(F.lit(1)).alias("attempts"), F.count_if("success").alias("successes")
     )
-    homes = voter_base.where(F.col("household_id").isNotNull()).select("crm_id", "household_id")
-    visits = walks.where(F.col("day").isNotNull()).select("canvassed_by", "crm_id", "day").distinct()
     doors = (
-        visits.join(homes, "crm_id")
-        .groupBy("canvassed_by")
-        .agg(F.count_distinct("household_id", "day").alias("doors"))
+        visits.join(_households(voter_base, "crm_id"), "crm_id", "left")
+        .groupBy("canvassed_by", "day", "household_id")
+        .agg(_once("attempts"), _once("successes"))
     )
-    return counts.join(doors, "canvassed_by", "left").select(
-        "canvassed_by", "attempts", "successes",
-        F.coalesce("doors", F.lit(0).cast("long")).alias("doors"),
-        "active_days",
-        (F.col("successes") / F.col("attempts")).alias("success_rate"),
+    totals = doors.groupBy("canvassed_by").agg(
+        F.sum("attempts").alias("attempts"),
+        F.sum("successes").alias("successes"),
+        F.count_if(F.col("day").isNotNull() & F.col("household_id").isNotNull()).alias("doors"),
+        F.count_distinct("day").alias("active_days"),
     )
+    return totals.withColumn("success_rate", F.col("successes") / F.col("attempts"))
 
 
 def canvasser_daily(contacts: DataFrame, crm_codes: DataFrame) -> DataFrame:
@@ -362,29 +377,42 @@ def weekly_precinct_activity(
     contacts: DataFrame, voter_base: DataFrame, precinct_xwalk: DataFrame, crm_codes: DataFrame
 ) -> DataFrame:
     """Weekly walk contacts, successes and doors per precinct from current contacts."""
-    walks = current_walks(contacts, crm_codes, require_canvasser=False)
-    placed = place_by_crm(
-        walks.select("contact_id", "crm_id", "day", "success"), voter_base, precinct_xwalk, prefixes=None
+    precincts = small(crosswalk(precinct_xwalk, CRM_CODES, mapped_only=True), source=precinct_xwalk)
+    placed = _households(voter_base.join(precincts, "precinct_code"), "crm_id", "pctnum")
+    doors = (
+        _voter_days(contacts, crm_codes)
+        .join(placed, "crm_id")
+        .groupBy("pctnum", "day", "household_id")
+        .agg(_once("contacts"), _once("successes"))
     )
-    return placed.groupBy("pctnum", week_start("day").alias("week_start")).agg(
-        F.count_distinct("contact_id").alias("contacts"),
-        F.count_distinct(F.when(F.col("success"), F.col("contact_id"))).alias("successes"),
-        F.count_distinct("household_id", "day").alias("doors"),
+    return doors.groupBy("pctnum", week_start("day").alias("week_start")).agg(
+        F.sum("contacts").alias("contacts"), F.sum("successes").alias("successes"), F.count("household_id").alias("doors")
+    )
+
+
+def _voter_days(contacts: DataFrame, crm_codes: DataFrame) -> DataFrame:
+    """Walk contacts and successes per voter and day, from current contacts."""
+    walks = current_walks(contacts, crm_codes, require_canvasser=False)
+    return walks.groupBy("crm_id", "day").agg(
+        F.count(F.lit(1)).alias("contacts"), F.count_if("success").alias("successes")
     )
 
 
 def household_door_history(contacts: DataFrame, voter_base: DataFrame, crm_codes: DataFrame) -> DataFrame:
     """Door knocks, walk contacts and conversations per household, with first and last day."""
-    walks = current_walks(contacts, crm_codes, require_canvasser=False)
-    homes = voter_base.where(F.col("household_id").isNotNull()).select("crm_id", "household_id")
-    rows = walks.select("contact_id", "crm_id", "day", "success").join(homes, "crm_id")
-    return rows.groupBy("household_id").agg(
-        F.count_distinct("day").alias("doors"),
-        F.count_distinct("contact_id").alias("contacts"),
-        F.count_distinct(F.when(F.col("success"), F.col("contact_id"))).alias("successes"),
-        F.count_distinct(F.when(F.col("success"), F.col("crm_id"))).alias("people_reached"),
-        F.min("day").alias("first_day"),
-        F.max("day").alias("last_day"),
+    homes = voter_base.where(F.col("household_id").isNotNull()).select("crm_id", "household_id").distinct()
+    return (
+        _voter_days(contacts, crm_codes)
+        .join(homes, "crm_id")
+        .groupBy("household_id")
+        .agg(
+            F.count_distinct("day").alias("doors"),
+            F.sum("contacts").alias("contacts"),
+            F.sum("successes").alias("successes"),
+            F.count_distinct(F.when(F.col("successes") > 0, F.col("crm_id"))).alias("people_reached"),
+            F.min("day").alias("first_day"),
+            F.max("day").alias("last_day"),
+        )
     )
 
 

@@ -56,14 +56,14 @@ def repeat_visit_outcomes(canvass_results: DataFrame) -> DataFrame:
 
 def attempts_to_first_success(canvass_results: DataFrame) -> DataFrame:
     """First conversation day of each reached person and the days tried before it."""
-    days = person_days(canvass_results)
-    first = days.where("success").groupBy("person_id").agg(F.min("contact_date").alias("first_success_date"))
-    prior = (
-        days.join(first, "person_id")
+    first = F.min(F.when(F.col("success"), F.col("contact_date"))).over(Window.partitionBy("person_id"))
+    return (
+        person_days(canvass_results)
+        .withColumn("first_success_date", first)
+        .where("first_success_date IS NOT NULL")
         .groupBy("person_id", "first_success_date")
         .agg(F.count_if(F.col("contact_date") < F.col("first_success_date")).alias("prior_days"))
     )
-    return prior
 
 
 def recontact_gaps(canvass_results: DataFrame) -> DataFrame:

@@ -59,13 +59,15 @@ def notes_search(notes: DataFrame, *, terms: Sequence[str] = DEFAULT_TERMS) -> D
     """Notes whose words include any of the terms, one row per (note, term).
 
     Terms are few and fixed per run; each note's word array is tested with
-    ``array_contains`` per term, so no word table is built or shuffled.
+    ``array_contains`` per term, and repeated notes are dropped among the
+    matches, so neither words nor texts are shuffled.
     """
-    unique = _unique_notes(notes).select("note_id", "crm_id", "created_at", note_words("note_text").alias("w"))
+    words = notes.select("note_id", "crm_id", "created_at", note_words("note_text").alias("w"))
     matches = F.filter(
         F.array(*[F.lit(t) for t in dict.fromkeys(t.lower() for t in terms)]), lambda t: F.array_contains(F.col("w"), t)
     )
-    return unique.select("note_id", F.explode(matches).alias("term"), "crm_id", "created_at")
+    found = words.select("note_id", F.explode(matches).alias("term"), "crm_id", "created_at")
+    return found.dropDuplicates(["note_id", "term"])
 
 
 def note_ratings(notes: DataFrame) -> DataFrame:
