@@ -27,3 +27,12 @@ def test_white_space_of_any_kind_is_near(spark):
     codes = spark.createDataFrame([("result", 1, "Canvassed")], "code_type string, code_id int, code_name string")
     near = {r.result: (r.known, r.near_known) for r in checks.check_result_values(results, codes).collect()}
     assert near == {"Canvassed\t": (False, True), "\n canvassed": (False, True), "Canvassed": (True, False), "Other": (False, False)}
+
+
+def test_rows_without_a_voter_get_the_first_reason(spark):
+    """Person 1 is registered in the state, 2 elsewhere, 3 nowhere; 4 is registered but has no person row."""
+    results = spark.createDataFrame([(i,) for i in (1, 2, 2, 3, 4, 4, 4, None, None)], "person_id long")
+    persons = spark.createDataFrame([(1,), (1,), (2,), (3,)], "person_id long")
+    places = spark.createDataFrame([(1, "AZ"), (1, "AZ"), (2, "az"), (2, None), (4, "AZ")], "person_id long, state string")
+    found = {r.reason: (r.row_count, r.distinct_ids) for r in checks.check_join_keys(results, persons, places).collect()}
+    assert found == {"null_id": (2, 0), "not_in_voter_file": (3, 1), "no_instate_registration": (3, 2)}
