@@ -47,11 +47,17 @@ def latest_note_per_person(notes: DataFrame) -> DataFrame:
 
 
 def note_keyword_counts(notes: DataFrame) -> DataFrame:
-    """Per word: notes that contain it and total occurrences."""
-    words = _unique_notes(notes).select("note_id", F.explode(note_words("note_text")).alias("word"))
-    per_note = words.groupBy("word", "note_id").agg(F.count(F.lit(1)).alias("n"))
-    return per_note.groupBy("word").agg(
-        F.count(F.lit(1)).alias("notes"), F.sum("n").alias("occurrences")
+    """Per word: notes that contain it and total occurrences.
+
+    The words of a note are sorted within its row, so the first of each run of
+    equal words stands for the note.  Tasks then only hold one sum per word,
+    not one per word and note.
+    """
+    words = _unique_notes(notes).select(F.array_sort(note_words("note_text")).alias("w"))
+    words = words.select("w", F.posexplode("w").alias("place", "word"))
+    first = (F.col("place") == 0) | (F.col("word") != F.get("w", F.col("place") - 1))
+    return words.select("word", first.alias("first")).groupBy("word").agg(
+        F.count_if("first").alias("notes"), F.count(F.lit(1)).alias("occurrences")
     )
 
 
