@@ -30,6 +30,7 @@ from knockwise.operators.dimensions import (
     small,
     with_weight,
 )
+from knockwise.operators.spreading import join_spread
 from knockwise.operators.versions import latest_versions
 
 # Default scope of the CRM walk reports: contacts on days after the new year,
@@ -217,7 +218,8 @@ def conversation_notes(
     Visits are reduced to distinct (day, crm_id, canvasser, name, city) and
     notes to distinct (crm_id, text) before the one-to-many note join.  Two
     distinct inputs joined on crm_id give distinct output rows, so the wide
-    joined rows, which carry whole note texts, are never shuffled again.
+    joined rows, which carry whole note texts, are never shuffled again.  The
+    visits of a voter with very many are dealt over several tasks.
     """
     walks = weighted_walks(contacts, crm_codes, after=after).where(F.col("success_w") > 0)
     visits = walks.select(F.col("day").alias("contact_date"), "crm_id", "canvassed_by").distinct()
@@ -226,7 +228,7 @@ def conversation_notes(
         base_columns=("first_name", "last_name", "city"),
     ).drop("pctnum").distinct()
     texts = notes.where(F.col("crm_id").isNotNull()).select("crm_id", "note_text").distinct()
-    return named.join(texts, "crm_id", "left").select(
+    return join_spread(named, texts, ["crm_id"], "left").select(
         "contact_date", "crm_id", "first_name", "last_name", "city", "note_text", "canvassed_by"
     )
 
