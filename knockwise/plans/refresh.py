@@ -13,9 +13,11 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -83,11 +85,18 @@ def refresh_dashboard(
     write_csv(merge_exports(spark, export_paths), merged_folder)
     location = f"{config.staging_path.rstrip('/')}/run_{run}" if config.staging_path else None
     staging = load_staging(spark, merged_folder, f"{config.staging_table}_{run}", path=location)
-    index = []
-    for name, df in dashboard_reports(staging, Tables(spark, config.tables_folder), config).items():
+
+    def store(report: tuple[str, DataFrame]) -> tuple[str, int, str]:
+        name, df = report
         path = f"{config.reports_path.rstrip('/')}/runs/{run}/{name}"
         df.write.parquet(path)
-        index.append((name, spark.read.parquet(path).count(), path))
+        return name, spark.read.parquet(path).count(), path
+
+    reports = dashboard_reports(staging, Tables(spark, config.tables_folder), config)
+    # Most reports have fewer tasks than the cluster has cores, so they are written side by side.
+    with ThreadPoolExecutor(len(reports)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(store), report) for report in reports.items()]
+        index = [done.result() for done in running]
     published = _report_index(spark, config.reports_path)
     published.write(spark.createDataFrame(index, "report string, row_count bigint, path string").coalesce(1), "whole")
     publish(staging, config.staging_table)
