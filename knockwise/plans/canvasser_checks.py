@@ -9,6 +9,7 @@ copied into it: every pair of neighbours then meets within one band.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,10 +25,14 @@ from knockwise.operators.dimensions import (
     small,
     with_weight,
 )
+from knockwise.operators.spreading import join_spread
 from knockwise.operators.versions import latest_versions
 from knockwise.plans.crm import current_walks
 
 DAY = dt.timedelta(days=1)
+# The days of a band and the gaps looked at together fit the bits of a long.
+_BAND_DAYS = 48
+_GAPS = 16
 
 
 def _micros(span: dt.timedelta) -> int:
@@ -69,27 +74,40 @@ def canvasser_duplicate_entries(contacts: DataFrame, *, within: dt.timedelta = d
     )
 
 
+def _day_bits(walks: DataFrame, canvasser: str, days: str) -> DataFrame:
+    """One row per voter, band and canvasser; bit n of ``days`` is set for a walk n days after the band's start."""
+    bit = F.expr(f"shiftleft(1L, CAST(day - band * {_BAND_DAYS} AS INT))")
+    return walks.groupBy("crm_id", "band", F.col("canvassed_by").alias(canvasser)).agg(F.bit_or(bit).alias(days))
+
+
 def canvasser_recontact_overlap(contacts: DataFrame, crm_codes: DataFrame, *, days: int = 7) -> DataFrame:
     """Pairs of canvassers who knocked the same voters at most ``days`` apart.
 
     A knock is a canvasser's day at a voter.  ``overlaps`` counts pairs of
     knocks, ``voters`` the voters who have any.
+
+    The days of a canvasser at a voter are the bits of one number per band of
+    days.  Two canvassers of a very busy voter thus meet once per band instead
+    of once per pair of days.
     """
     walks = current_walks(contacts, crm_codes).where(F.col("crm_id").isNotNull())
-    knocks = walks.select("canvassed_by", "crm_id", F.datediff("day", F.lit(dt.date(1970, 1, 1))).alias("day")).distinct()
-    length = max(days, 1)
-    band = F.floor(F.col("day") / length)
-    first = knocks.select("crm_id", band.alias("band"), F.col("canvassed_by").alias("canvasser_a"), F.col("day").alias("day_a"))
-    second = knocks.select(
-        "crm_id",
-        F.explode(F.array(band - 1, band, band + 1)).alias("band"),
-        F.col("canvassed_by").alias("canvasser_b"),
-        F.col("day").alias("day_b"),
-    )
-    pairs = first.join(second, ["crm_id", "band"]).where(
-        (F.col("canvasser_a") < F.col("canvasser_b")) & (F.abs(F.col("day_a") - F.col("day_b")) <= days)
+    walks = walks.select("crm_id", "canvassed_by", F.datediff("day", F.lit(dt.date(1970, 1, 1))).alias("day"))
+    own = F.floor(F.col("day") / _BAND_DAYS)
+    first = _day_bits(walks.withColumn("band", own), "canvasser_a", "days_a")
+    met = []
+    for gap in range(-days, days + 1, _GAPS):
+        # Day ``gap`` after the band's first day is bit 0, so shifting days_a by n finds the days gap + n later.
+        gaps = min(_GAPS, days + 1 - gap)
+        moved = walks.withColumn("day", F.col("day") - gap)
+        bands = F.sequence(F.floor((F.col("day") - gaps + 1) / _BAND_DAYS), own)
+        second = _day_bits(moved.withColumn("band", F.explode(bands)), "canvasser_b", "days_b")
+        pairs = join_spread(first, second, ["crm_id", "band"]).where("canvasser_a < canvasser_b")
+        overlaps = " + ".join(f"bit_count(shiftleft(days_a, {n}) & days_b)" for n in range(gaps))
+        met.append(pairs.selectExpr("canvasser_a", "canvasser_b", "crm_id", f"CAST({overlaps} AS LONG) AS overlaps"))
+    pairs = reduce(DataFrame.unionByName, met)
+    per_voter = pairs.where("overlaps > 0").groupBy("canvasser_a", "canvasser_b", "crm_id").agg(
+        F.sum("overlaps").alias("overlaps")
     )
-    per_voter = pairs.groupBy("canvasser_a", "canvasser_b", "crm_id").agg(F.count(F.lit(1)).alias("overlaps"))
     return per_voter.groupBy("canvasser_a", "canvasser_b").agg(
         F.count(F.lit(1)).alias("voters"), F.sum("overlaps").alias("overlaps")
     )

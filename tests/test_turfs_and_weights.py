@@ -120,3 +120,21 @@ def test_knocks_after_a_call(spark):
     ]
     found = canvasser_checks.knock_success_by_prior_contact(frame(spark, "contacts", rows), frame(spark, "crm_codes", CODES))
     assert {r.channel: (r.knocks, r.successes) for r in found.collect()} == {"Phone": (1, 1), None: (2, 2)}
+
+
+def test_overlaps_over_more_days_than_a_band(spark):
+    """Against all pairs, with gaps that reach over several bands and days before 1970."""
+    day = dt.datetime(1970, 1, 20)
+    rows = [(i, i % 3, day + dt.timedelta(days=i * 37 % 200 - 60), 1, 14, i % 5, day) for i in range(120)]
+    found = canvasser_checks.canvasser_recontact_overlap(
+        frame(spark, "contacts", rows), frame(spark, "crm_codes", CODES), days=60
+    )
+    knocks = {(r[5], r[1], (r[2] - day).days) for r in rows}
+    want = {}
+    for a, voter, x in knocks:
+        for b, other, y in knocks:
+            if a < b and voter == other and abs(x - y) <= 60:
+                want.setdefault((a, b), []).append(voter)
+    assert {(r.canvasser_a, r.canvasser_b): (r.voters, r.overlaps) for r in found.collect()} == {
+        pair: (len(set(voters)), len(voters)) for pair, voters in want.items()
+    }
