@@ -180,6 +180,11 @@ def hourly_members(contacts: DataFrame, lateness: dt.timedelta = HOURLY_LATENESS
     return rows.where(F.col("modified_at") <= F.col("close_at"))
 
 
+def _by_day(members: DataFrame) -> DataFrame:
+    """Members with each closing day in one task, so that a day's folder gets one file, not one from every task."""
+    return members.repartition(members.sparkSession.sparkContext.defaultParallelism, "close_day")
+
+
 def _hourly_counts(members: DataFrame) -> DataFrame:
     distinct = members.select(*MEMBER).distinct()
     return distinct.groupBy("canvassed_by", "hour_start").agg(F.count(F.lit(1)).alias("contacts"))
@@ -214,7 +219,7 @@ def start_canvasser_hourly(
         latest = batch.agg(F.max("modified_at")).first()[0]
         clock = max((c for c in (previous, latest) if c is not None), default=None)
         rows = hourly_members(batch, lateness).select(*MEMBER, "close_at").distinct()
-        members.write(rows.withColumn("close_day", F.to_date("close_at")), "part", batch_id, "close_day")
+        members.write(_by_day(rows.withColumn("close_day", F.to_date("close_at"))), "part", batch_id, "close_day")
         if clock is None:
             return
         closed = members.read().where(
@@ -227,7 +232,7 @@ def start_canvasser_hourly(
             due |= F.col("close_day") >= F.to_date(wall_clock(previous))
         counts = _hourly_counts(closed.where(due if previous is not None else F.lit(True)))
         upsert_versions(session, counts, f"{root}/hourly", key=window, order="contacts", number=batch_id)
-        members.fold(lambda stored: stored.distinct(), "close_day")
+        members.fold(lambda stored: _by_day(stored.distinct()), "close_day")
         clocks.write(session.createDataFrame([(clock,)], "clock timestamp_ntz"), "whole", batch_id)
 
     writer = contacts.writeStream.option("checkpointLocation", checkpoint).foreachBatch(step)

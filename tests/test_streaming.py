@@ -197,3 +197,9 @@ def test_a_halted_merge_loses_no_contact(spark, monkeypatch, tmp_path):
     got = {r.contact_id: r.result_id for r in read_current(spark, path).collect()}
     assert got == {0: 1, 1: 1, 2: 1, 3: 2, 4: 2, 5: 2, 6: 2, 7: 2}
     assert len(FolderTable(spark, path).current()) < 4
+
+
+def test_each_closing_day_is_written_by_one_task(spark):
+    members = spark.range(0, 4000, 1, 8).selectExpr("id", "date_add(DATE '2025-06-01', CAST(id % 20 AS INT)) AS close_day")
+    placed = streams._by_day(members).selectExpr("close_day", "spark_partition_id() AS task").distinct()
+    assert placed.count() == 20
