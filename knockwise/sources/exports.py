@@ -18,6 +18,7 @@ import csv
 import re
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -55,6 +56,8 @@ CSV_WRITE_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    # A file with line breaks in its values is read by one task.
+    "maxRecordsPerFile": "2000000",
 }
 
 # Date spellings accepted in the date column, tried in order.
@@ -85,17 +88,39 @@ def normalize_header(name: str, aliases: Mapping[str, str] = HEADER_ALIASES) ->
     return re.sub(r"\W+", "_", name.strip()).strip("_").lower()
 
 
-def read_headers(spark: SparkSession, paths: Sequence[str]) -> dict[str, tuple[str, ...]]:
-    """Column names of every CSV file in ``paths``, files or folders, as written in its first line.
+class Layout(NamedTuple):
+    """Column names of a CSV file, and whether each of its lines is a whole row."""
 
-    All headers are read in one job.  Files without any line have no names.
+    header: tuple[str, ...]
+    whole_lines: bool
+
+
+def _commas(line: Column) -> Column:
+    """Commas between the fields of a line, or -1 if its quotes leave open whether it is a whole row."""
+    bare = F.regexp_replace(F.regexp_replace(line, '"[^"]*"', "\u0001"), "\u0001+", "\u0001")
+    unclear = bare.contains('"') | bare.rlike("[^,]\u0001|\u0001[^,]")
+    count = F.length(bare) - F.length(F.replace(bare, F.lit(","), F.lit("")))
+    return F.when(line.contains('"') & unclear, -1).otherwise(count)
+
+
+def read_layouts(spark: SparkSession, paths: Sequence[str]) -> dict[str, Layout]:
+    """Layout of every CSV file in ``paths``, files or folders.
+
+    Column names are as written in the file's first line.  All files are read
+    in one job.  Files without any line have no names.
     """
     lines = spark.read.text(list(paths))
     place = F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("line"))
     located = lines.select(F.input_file_name().alias("file"), place.alias("place"), "value")
-    first = located.where(F.trim("value") != "").groupBy("file").agg(F.min_by("value", "place").alias("header"))
-    headers = {r["file"]: tuple(next(csv.reader([r["header"].lstrip("\ufeff")]))) for r in first.collect()}
-    return {unquote(file): headers.get(file, ()) for file in sorted(lines.inputFiles())}
+    commas = _commas(F.col("value"))
+    first = located.where(F.trim("value") != "").groupBy("file").agg(
+        F.min_by("value", "place").alias("header"), F.min(commas).alias("fewest"), F.max(commas).alias("most")
+    )
+    layouts = {}
+    for r in first.collect():
+        header = tuple(next(csv.reader([r["header"].lstrip("\ufeff")])))
+        layouts[r["file"]] = Layout(header, r["fewest"] == r["most"] == len(header) - 1 > 0)
+    return {unquote(file): layouts.get(file, Layout((), False)) for file in sorted(lines.inputFiles())}
 
 
 def _literal(path: str) -> str:
@@ -118,19 +143,21 @@ def read_exports_as_text(
     Files sharing an exact header are read together; each group's columns
     are renamed with :func:`normalize_header`.  A file whose header lacks a
     required column fails the whole read with :class:`MissingColumnsError`.
-    With ``multiline`` off, large files are split across tasks but quoted
-    line breaks are not supported.  ``file_col`` adds the file of each row.
+    Large files are split across tasks unless a value in them has a line break.
+    With ``multiline`` off, all are split, but quoted line breaks are not
+    supported.  ``file_col`` adds the file of each row.
     """
     if not paths:
         raise ValueError("no export files given")
-    groups: dict[tuple[str, ...], list[str]] = {}
-    for file, header in read_headers(spark, paths).items():
-        groups.setdefault(header, []).append(_literal(file))
+    groups: dict[Layout, list[str]] = {}
+    for file, layout in read_layouts(spark, paths).items():
+        groups.setdefault(layout, []).append(_literal(file))
     if not groups:
         raise ValueError(f"no export files in {list(paths)}")
-    options = {**CSV_READ_OPTIONS, "multiLine": str(multiline).lower(), "enforceSchema": "true"}
+    options = {**CSV_READ_OPTIONS, "enforceSchema": "true"}
+    del options["multiLine"]
     frames = []
-    for header, files in groups.items():
+    for (header, whole_lines), files in groups.items():
         names = [normalize_header(h, aliases) for h in header]
         missing = [c for c in required if c not in names]
         if missing:
@@ -138,7 +165,8 @@ def read_exports_as_text(
         if len(set(names)) != len(names):
             raise ValueError(f"exports {files} have clashing headers {list(header)}")
         schema = T.StructType([T.StructField(n, T.StringType(), True) for n in names])
-        rows = spark.read.options(**options).schema(schema).csv(files)
+        joined = str(multiline and not whole_lines).lower()
+        rows = spark.read.options(**options, multiLine=joined).schema(schema).csv(files)
         if file_col:
             rows = rows.select(*names, F.col("_metadata.file_path").alias(file_col))
         frames.append(restore_empty_strings(rows))

@@ -80,14 +80,18 @@ def load_overlapping_exports(
     path: str | None = None,
     quarantine_path: str | None = None,
     multiline: bool = True,
+    folder_exports: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """Load exports whose time windows overlap; returns the staging and the quarantine table.
 
-    Every file is an export of its own.  Rows with an unreadable id or date go to
+    Every file is an export of its own; with ``folder_exports``, the files of one
+    folder together are one export, so large ones can be written in parts.  Rows with an unreadable id or date go to
     the table ``quarantine`` with the texts that could not be read, the others
     to ``table``.  Both are replaced, so loading the same exports again changes neither.
     """
     text = read_exports_as_text(spark, paths, multiline=multiline, file_col="export_file")
+    if folder_exports:
+        text = text.withColumn("export_file", F.regexp_extract("export_file", "^(.*)/", 1))
     # Written once: both tables come from the same pass over the exports.
     checkpoint_root(spark)
     rows = sort_out_exports(text, "export_file").checkpoint()

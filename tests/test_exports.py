@@ -122,3 +122,30 @@ def test_overlapping_exports_count_once(spark, tmp_path):
     july = D("2025-07-01")
     assert sorted(map(tuple, loaded.collect()), key=repr) == [(1, july, "Refused"), (1, july, "Refused"), (2, D("2025-06-09"), None), (None, None, None)]
     assert sorted(map(tuple, aside.collect()), key=repr) == [(4, None, None, None, "soon"), (None, D("2025-06-01"), "Refused", "3?", None)]
+
+
+def test_large_files_are_split_unless_values_have_line_breaks(spark, tmp_path):
+    # Invented exports; the results of the second hold a comma, doubled quotes and a line break.
+    plain = "".join(f'{i},2025-06-01,"Refused, ""no"""\n' for i in range(3000))
+    broken = "".join(f'{i},2025-06-01,"Refused,\n""no"""\n' for i in range(3000))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        for name, rows, result, split in (("a.csv", plain, 'Refused, "no"', True), ("b.csv", broken, 'Refused,\n"no"', False)):
+            merged = merge_exports(spark, [_write(tmp_path, name, "DWID,Date Canvassed,Result\n" + rows)])
+            assert {tuple(r) for r in merged.collect()} == {(i, D("2025-06-01"), result) for i in range(3000)}
+            assert merged.count() == 3000 and (merged.rdd.getNumPartitions() > 1) == split
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
+def test_an_export_in_parts_counts_as_one(spark, tmp_path):
+    # Invented: the first export has its two equal attempts in different files.
+    for folder, name in (("june", "1.csv"), ("june", "2.csv"), ("july", "1.csv")):
+        (tmp_path / folder).mkdir(exist_ok=True)
+        _write(tmp_path / folder, name, "DWID,Date Canvassed,Result\n1,2025-07-01,Refused\n")
+    loaded, aside = load_overlapping_exports(
+        spark, [str(tmp_path / "june"), str(tmp_path / "july")], "parts_t", "parts_aside_t",
+        path=str(tmp_path / "a"), quarantine_path=str(tmp_path / "b"), folder_exports=True,
+    )
+    assert (loaded.count(), aside.count()) == (2, 0)
