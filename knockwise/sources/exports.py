@@ -89,10 +89,11 @@ def normalize_header(name: str, aliases: Mapping[str, str] = HEADER_ALIASES) ->
 
 
 class Layout(NamedTuple):
-    """Column names of a CSV file, and whether each of its lines is a whole row."""
+    """Column names of a CSV file, whether each of its lines is a whole row, and how many lines it has."""
 
     header: tuple[str, ...]
     whole_lines: bool
+    lines: int
 
 
 def _commas(line: Column) -> Column:
@@ -103,24 +104,33 @@ def _commas(line: Column) -> Column:
     return F.when(line.contains('"') & unclear, -1).otherwise(count)
 
 
+def _summaries(located: DataFrame) -> DataFrame:
+    """First line, number of lines and different numbers of commas of every file, blank lines aside."""
+    # With a set among the results Spark groups by hashing; a text alone would make it sort all lines.
+    return located.where(F.trim("value") != "").groupBy("file").agg(
+        F.min_by("value", "place").alias("header"),
+        F.collect_set(_commas(F.col("value"))).alias("commas"),
+        F.count(F.lit(1)).alias("lines"),
+    )
+
+
 def read_layouts(spark: SparkSession, paths: Sequence[str]) -> dict[str, Layout]:
     """Layout of every CSV file in ``paths``, files or folders.
 
     Column names are as written in the file's first line.  All files are read
-    in one job.  Files without any line have no names.
+    in one job.  Files without any line have no names.  Blank lines do not count.
     """
+    if not paths:
+        raise ValueError("no export files given")
     lines = spark.read.text(list(paths))
     place = F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("line"))
     located = lines.select(F.input_file_name().alias("file"), place.alias("place"), "value")
-    commas = _commas(F.col("value"))
-    first = located.where(F.trim("value") != "").groupBy("file").agg(
-        F.min_by("value", "place").alias("header"), F.min(commas).alias("fewest"), F.max(commas).alias("most")
-    )
     layouts = {}
-    for r in first.collect():
+    for r in _summaries(located).collect():
         header = tuple(next(csv.reader([r["header"].lstrip("\ufeff")])))
-        layouts[r["file"]] = Layout(header, r["fewest"] == r["most"] == len(header) - 1 > 0)
-    return {unquote(file): layouts.get(file, Layout((), False)) for file in sorted(lines.inputFiles())}
+        whole_lines = len(header) > 1 and r["commas"] == [len(header) - 1]
+        layouts[r["file"]] = Layout(header, whole_lines, r["lines"])
+    return {unquote(file): layouts.get(file, Layout((), False, 0)) for file in sorted(lines.inputFiles())}
 
 
 def _literal(path: str) -> str:
@@ -136,6 +146,7 @@ def read_exports_as_text(
     required: Sequence[str] = REQUIRED_COLUMNS,
     multiline: bool = True,
     file_col: str | None = None,
+    layouts: Mapping[str, Layout] | None = None,
 ) -> DataFrame:
     """Stack CSV exports by column name, every value as text.
 
@@ -145,13 +156,12 @@ def read_exports_as_text(
     required column fails the whole read with :class:`MissingColumnsError`.
     Large files are split across tasks unless a value in them has a line break.
     With ``multiline`` off, all are split, but quoted line breaks are not
-    supported.  ``file_col`` adds the file of each row.
+    supported.  ``file_col`` adds the file of each row.  ``layouts`` are those
+    of ``paths``, if they have been read already.
     """
-    if not paths:
-        raise ValueError("no export files given")
-    groups: dict[Layout, list[str]] = {}
-    for file, layout in read_layouts(spark, paths).items():
-        groups.setdefault(layout, []).append(_literal(file))
+    groups: dict[tuple[tuple[str, ...], bool], list[str]] = {}
+    for file, layout in (read_layouts(spark, paths) if layouts is None else layouts).items():
+        groups.setdefault((layout.header, layout.whole_lines), []).append(_literal(file))
     if not groups:
         raise ValueError(f"no export files in {list(paths)}")
     options = {**CSV_READ_OPTIONS, "enforceSchema": "true"}

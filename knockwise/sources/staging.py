@@ -8,9 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from knockwise.session import checkpoint_root
-from knockwise.sources.exports import parse_date, parse_id, read_exports_as_text, typed_canvass_rows
+from knockwise.sources.exports import parse_date, parse_id, read_exports_as_text, read_layouts, typed_canvass_rows
 from knockwise.sources.tables import SCHEMAS
 
+# Rows of overlapping exports that one task compares.
+ROWS_PER_TASK = 500_000
+
 
 def publish(df: DataFrame, name: str) -> DataFrame:
     """Publish a report as a replaceable temporary view and return it unchanged."""
@@ -44,14 +47,14 @@ def load_staging(
     return save_staging(typed, table, path=path, partition_by=partition_by)
 
 
-def sort_out_exports(text_rows: DataFrame, file_col: str) -> DataFrame:
+def sort_out_exports(text_rows: DataFrame, file_col: str, tasks: int) -> DataFrame:
     """Attempts of overlapping exports, each once, with unreadable values set apart.
 
     ``file_col`` names the export of each row.  A row found in several exports
     counts as often as in the one that holds it most often; repeats within one
     export are attempts of their own.  ``bad_id`` and ``bad_date`` keep texts
     that are no id or date; the value itself is then NULL.  An empty field is
-    NULL, not unreadable.
+    NULL, not unreadable.  Equal rows are compared in the same one of ``tasks`` tasks.
     """
     def blank_as_null(name: str) -> Column:
         return F.when(F.col(name) != "", F.col(name))
@@ -66,7 +69,8 @@ def sort_out_exports(text_rows: DataFrame, file_col: str) -> DataFrame:
         F.col(file_col).alias("__export"),
     )
     columns = [c for c in rows.columns if c != "__export"]
-    per_export = rows.groupBy(*columns, "__export").agg(F.count(F.lit(1)).alias("__n"))
+    # Dealt once by value, rows need no further shuffle for either count.
+    per_export = rows.repartition(tasks, *columns).groupBy(*columns, "__export").agg(F.count(F.lit(1)).alias("__n"))
     most = per_export.groupBy(*columns).agg(F.max("__n").alias("__n"))
     return most.withColumn("__n", F.explode(F.sequence(F.lit(1).cast("long"), F.col("__n")))).drop("__n")
 
@@ -89,12 +93,15 @@ def load_overlapping_exports(
     the table ``quarantine`` with the texts that could not be read, the others
     to ``table``.  Both are replaced, so loading the same exports again changes neither.
     """
-    text = read_exports_as_text(spark, paths, multiline=multiline, file_col="export_file")
+    layouts = read_layouts(spark, paths)
+    text = read_exports_as_text(spark, paths, multiline=multiline, file_col="export_file", layouts=layouts)
     if folder_exports:
         text = text.withColumn("export_file", F.regexp_extract("export_file", "^(.*)/", 1))
     # Written once: both tables come from the same pass over the exports.
     checkpoint_root(spark)
-    rows = sort_out_exports(text, "export_file").checkpoint()
+    lines = sum(layout.lines for layout in layouts.values())
+    tasks = max(spark.sparkContext.defaultParallelism, lines // ROWS_PER_TASK + 1)
+    rows = sort_out_exports(text, "export_file", tasks).checkpoint()
     unreadable = F.col("bad_id").isNotNull() | F.col("bad_date").isNotNull()
     aside = save_staging(rows.where(unreadable), quarantine, path=quarantine_path)
     return save_staging(rows.where(~unreadable).drop("bad_id", "bad_date"), table, path=path), aside

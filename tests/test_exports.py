@@ -4,14 +4,17 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from knockwise.plans.checks import check_required_columns
+from knockwise.sources import staging
 from knockwise.sources.exports import (
     CANVASS_SCHEMA,
     MissingColumnsError,
     merge_exports,
     normalize_header,
     read_csv_folder,
+    read_layouts,
     write_csv,
 )
 from knockwise.sources.staging import load_overlapping_exports, load_staging
@@ -149,3 +152,34 @@ def test_an_export_in_parts_counts_as_one(spark, tmp_path):
         path=str(tmp_path / "a"), quarantine_path=str(tmp_path / "b"), folder_exports=True,
     )
     assert (loaded.count(), aside.count()) == (2, 0)
+
+
+def test_a_task_compares_a_bounded_number_of_overlapping_rows(spark, tmp_path, monkeypatch):
+    # Invented exports that share most of their rows.
+    exports = tmp_path / "exports"
+    exports.mkdir()
+    for name, ids in (("june.csv", range(2000)), ("july.csv", range(1000, 3000))):
+        _write(exports, name, "DWID,Date Canvassed,Result\n" + "".join(f"{i},2025-07-01,Refused\n" for i in ids))
+    monkeypatch.setattr(staging, "ROWS_PER_TASK", 100)
+    loaded, _ = load_overlapping_exports(
+        spark, [str(exports)], "bounded_t", "bounded_aside_t", path=str(tmp_path / "a"), quarantine_path=str(tmp_path / "b")
+    )
+    assert sorted(r.person_id for r in loaded.collect()) == list(range(3000))
+    assert max(r["count"] for r in loaded.groupBy(F.input_file_name()).count().collect()) < 200
+
+
+def test_layouts_are_found_without_sorting_lines(spark, tmp_path, monkeypatch):
+    # Invented exports: blank lines before the header, a line break in a value, and no line at all.
+    a = _write(tmp_path, "a.csv", "\n\nDWID,Result\n1,Refused\n\n2,\n")
+    b = _write(tmp_path, "b.csv", 'DWID,Result\n1,"Refused,\nangry"\n')
+    c = _write(tmp_path, "c.csv", "")
+    plans = []
+    collect = type(spark.range(1)).collect
+    monkeypatch.setattr(
+        type(spark.range(1)), "collect",
+        lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or collect(df),
+    )
+    found = {os.path.basename(file): tuple(layout) for file, layout in read_layouts(spark, [a, b, c]).items()}
+    header = ("DWID", "Result")
+    assert found == {"a.csv": (header, True, 3), "b.csv": (header, False, 3), "c.csv": ((), False, 0)}
+    assert plans and not any("Sort" in plan for plan in plans)
